@@ -42,7 +42,7 @@ def parse_long_date(c: str | Column) -> Column:
     impossible calendar days such as February 30.
     """
     text = _col(c)
-    return F.when(text.rlike(LONG_DATE_PATTERN), F.try_to_date(text, F.lit("MMMM d, yyyy")))
+    return F.when(text.rlike(LONG_DATE_PATTERN), F.try_to_date(text, "MMMM d, yyyy"))
 
 
 def before_first(c: str | Column, sep: str = ",") -> Column:

@@ -52,3 +52,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_python_code() -> None:
+    """Let Python tasks run this package's functions without it being installed
+    on the executors: functions from ``rowcraft`` are pickled by value.
+
+    Called by operators that run Python in tasks (``mapInPandas`` and
+    ``applyInPandasWithState``); harmless where the package is installed.
+    """
+    import rowcraft
+    from pyspark import cloudpickle
+
+    if rowcraft.__name__ not in cloudpickle.list_registry_pickle_by_value():
+        cloudpickle.register_pickle_by_value(rowcraft)
