@@ -30,13 +30,13 @@ def assign_sequence_ids(df: DataFrame, order_by: Sequence[str | Column], out: st
     """
     ordered = df.orderBy(*order_by).withColumn("_pos", F.monotonically_increasing_id())
     ordered = cut_lineage(ordered)
-    part = (F.col("_pos") >> _PART_BITS).alias("_part")
+    part = F.shiftright("_pos", _PART_BITS).alias("_part")
     counts = ordered.groupBy(part).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     mask = (1 << _PART_BITS) - 1
     start_col = start if isinstance(start, Column) else F.lit(start)
-    return (ordered.withColumn("_part", F.col("_pos") >> _PART_BITS)
+    return (ordered.withColumn("_part", F.shiftright("_pos", _PART_BITS))
             .join(F.broadcast(offsets), "_part")
             .withColumn(out, (start_col + F.col("_off") + (F.col("_pos").bitwiseAND(F.lit(mask))) + 1)
                         .cast("long"))
