@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,26 +41,29 @@ _STATE = T.StructType([T.StructField("total", T.LongType())])
 
 
 def _judge(cap: int):
+    columns = [f.name for f in SCHEMAS["assignment_requests"].fields]
+
     def judge(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(chunks), ignore_index=True).sort_values(ARRIVAL_ORDER, kind="stable")
+        frames = [c for c in chunks if len(c)]
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        if len(rows) > 1:
+            order = np.lexsort((rows["request_id"].to_numpy(), rows["received_at"].to_numpy()))
+            rows = rows.take(order)
         if state.exists:
             (total,) = state.get
         else:
-            opening = rows["_opening"].dropna()
-            total = int(opening.iloc[0]) if len(opening) else 0
-        verdicts = []
-        for hours in rows["hours"].tolist():
-            if hours is None or pd.isna(hours):
-                verdicts.append(True)
-            elif total + int(hours) <= cap:
-                total += int(hours)
-                verdicts.append(True)
+            opening = rows["_opening"].iloc[0]
+            total = 0 if pd.isna(opening) else int(opening)
+        verdicts = np.ones(len(rows), dtype=bool)
+        for i, hours in enumerate(rows["hours"].tolist()):
+            if hours is None or hours != hours:  # NULL hours arrive as None or NaN
+                continue
+            if total + hours <= cap:
+                total += hours
             else:
-                verdicts.append(False)
-        state.update((total,))
-        out = rows[[f.name for f in SCHEMAS["assignment_requests"].fields]].copy()
-        out["accepted"] = verdicts
-        yield out
+                verdicts[i] = False
+        state.update((int(total),))
+        yield rows[columns].assign(accepted=verdicts)
     return judge
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import os
 from collections import Counter
@@ -65,3 +67,11 @@ def is_sorted(values, key=lambda v: v) -> bool:
     """Ascending order with NULLs first."""
     ks = [(v is not None, key(v) if v is not None else None) for v in values]
     return all(ks[i] <= ks[i + 1] for i in range(len(ks) - 1))
+
+
+def physical_plan(df) -> str:
+    """The formatted physical plan, as ``DataFrame.explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
