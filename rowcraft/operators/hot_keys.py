@@ -50,32 +50,72 @@ def order_number(df: DataFrame, column: str) -> Column:
     return F.col(column).cast("double")
 
 
-def hot_keys(known: DataFrame, key: str, amount: str, order_col: str, chunk_rows: int) -> DataFrame | None:
+def _keys(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def hot_keys(df: DataFrame, key: str | Sequence[str], order_col: str, chunk_rows: int,
+             amount: str | None = None) -> DataFrame | None:
     """Keys with more than ``chunk_rows`` rows, with their order range and chunk count.
 
     One row per hot key, so the table has at most total_rows / chunk_rows
-    rows; None when there is no hot key.
+    rows; None when there is no hot key.  NULL key values count as a key.
     """
-    x = order_number(known, order_col)
-    stats = known.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.min(x).alias("_xlo"),
-                                   F.max(x).alias("_xhi"), F.max(amount).cast("long").alias("_hmax"))
-    hot = stats.filter(F.col("_n") > F.lit(chunk_rows)).withColumn(
-        "_chunks", F.ceil(F.col("_n") / F.lit(chunk_rows)).cast("int"))
-    hot = cut_lineage(hot)
-    return None if hot.isEmpty() else hot
-
-
-def assign_chunks(known: DataFrame, hot: DataFrame | None, key: str, order_col: str) -> DataFrame:
-    """Add ``_chunk``: 0 for ordinary keys, the order-range chunk for hot keys."""
+    x = order_number(df, order_col)
+    aggs = [F.count(F.lit(1)).alias("_n"), F.min(x).alias("_xlo"), F.max(x).alias("_xhi")]
+    if amount is not None:
+        aggs.append(F.max(amount).cast("long").alias("_hmax"))
+    hot = (df.groupBy(*_keys(key)).agg(*aggs).filter(F.col("_n") > F.lit(chunk_rows))
+           .withColumn("_chunks", F.ceil(F.col("_n") / F.lit(chunk_rows)).cast("int")))
+    if hot.isEmpty():
+        return None
+    return cut_lineage(hot)
+
+
+def assign_chunks(df: DataFrame, hot: DataFrame | None, key: str | Sequence[str],
+                  order_col: str) -> DataFrame:
+    """Add ``_chunk`` (0 for ordinary keys, the order-range chunk for hot keys)
+    and ``_hot`` (whether the row's key is hot)."""
     if hot is None:
-        return known.withColumn(CHUNK, F.lit(0))
-    x = order_number(known, order_col)
-    ranges = F.broadcast(hot.select(key, "_xlo", "_xhi", "_chunks"))  # at most rows / chunk_rows rows
+        return df.withColumn(CHUNK, F.lit(0)).withColumn("_hot", F.lit(False))
+    keys = _keys(key)
+    x = order_number(df, order_col)
+    # One row per hot key: at most rows / chunk_rows rows, so broadcasting it is bounded.
+    ranges = F.broadcast(hot.select(*[F.col(k).alias(f"_h_{i}") for i, k in enumerate(keys)],
+                                    "_xlo", "_xhi", "_chunks"))
+    cond = [df[k].eqNullSafe(ranges[f"_h_{i}"]) for i, k in enumerate(keys)]
     width = (F.col("_xhi") - F.col("_xlo") + F.lit(1.0)) / F.col("_chunks")
     chunk = F.least(F.floor((x - F.col("_xlo")) / width), F.col("_chunks") - 1)
-    return (known.join(ranges, key, "left")
+    return (df.join(ranges, cond, "left")
             .withColumn(CHUNK, F.coalesce(chunk.cast("int"), F.lit(0)))
-            .drop("_xlo", "_xhi", "_chunks"))
+            .withColumn("_hot", F.col("_chunks").isNotNull())
+            .drop(*[f"_h_{i}" for i in range(len(keys))], "_xlo", "_xhi", "_chunks"))
+
+
+def chunk_offsets(chunked: DataFrame, key: str | Sequence[str], value: Column) -> DataFrame:
+    """Per hot chunk: the sum of ``value`` over all earlier chunks of its key.
+
+    Only hot keys' chunks are listed, so the table is bounded by the number of
+    hot chunks; ordinary keys have offset 0.
+    """
+    keys = _keys(key)
+    sums = (chunked.filter(F.col("_hot")).groupBy(*keys, CHUNK)
+            .agg(F.coalesce(F.sum(value), F.lit(0)).cast("long").alias("_s")))
+    before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    return sums.select(*keys, CHUNK, F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_offset"))
+
+
+def with_chunk_offsets(chunked: DataFrame, key: str | Sequence[str], value: Column) -> DataFrame:
+    """Add ``_offset`` (see ``chunk_offsets``) to every row; 0 outside hot keys."""
+    keys = _keys(key)
+    offsets = chunk_offsets(chunked, keys, value)
+    offsets = offsets.select(*[F.col(k).alias(f"_o_{i}") for i, k in enumerate(keys)],
+                             F.col(CHUNK).alias("_o_chunk"), "_offset")
+    cond = [chunked[k].eqNullSafe(offsets[f"_o_{i}"]) for i, k in enumerate(keys)]
+    cond.append(chunked[CHUNK] == offsets["_o_chunk"])
+    return (chunked.join(F.broadcast(offsets), cond, "left")
+            .withColumn("_offset", F.coalesce(F.col("_offset"), F.lit(0)))
+            .drop(*[f"_o_{i}" for i in range(len(keys))], "_o_chunk"))
 
 
 def entry_ranges(hot_rows: DataFrame, hot: DataFrame, opening: DataFrame, key: str, amount: str,
@@ -145,11 +185,12 @@ def chunk_entries(known: DataFrame, opening: DataFrame, key: str, amount: str,
 
     Entry totals have columns key, _chunk, _opening.
     """
-    hot = hot_keys(known, key, amount, order_by[0], chunk_rows)
+    hot = hot_keys(known, key, order_by[0], chunk_rows, amount)
     if hot is None:
         return known.withColumn(CHUNK, F.lit(0)), None
     chunked = assign_chunks(known, hot, key, order_by[0])
-    hot_rows = chunked.join(F.broadcast(hot.select(key)), key, "left_semi")
+    hot_rows = chunked.filter(F.col("_hot"))
+    chunked = chunked.drop("_hot")
     ranges = cut_lineage(entry_ranges(hot_rows, hot, opening, key, amount, order_by, cap))
     wide = [r[0] for r in ranges.filter(F.col("_hi") - F.col("_lo") + 1 > F.lit(max_range))
             .select(key).distinct().collect()]  # at most one value per hot key

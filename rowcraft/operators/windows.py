@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowcraft.operators.hot_keys import CHUNK, CHUNK_ROWS, assign_chunks, hot_keys, with_chunk_offsets
 from rowcraft.session import cut_lineage
 
 # Largest number of per-key step rows we are willing to broadcast.  Above it the
@@ -67,7 +68,20 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order_by: Sequence[str])
 
 
 def number_within_group(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
-                        out: str) -> DataFrame:
-    """Add ``out`` = 1, 2, ... within each group of equal ``keys`` by ``order_by``."""
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-    return df.withColumn(out, F.row_number().over(w).cast("long"))
+                        out: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Add ``out`` = 1, 2, ... within each group of equal ``keys`` (NULLs grouping
+    together) by ``order_by`` (its first column a number, date or timestamp).
+
+    Groups with more than ``chunk_rows`` rows are cut into ranges of the first
+    order column; each range is numbered in its own window partition and
+    shifted by the row count of the group's earlier ranges, so no group is
+    ever numbered by a single task.
+    """
+    hot = hot_keys(df, keys, order_by[0], chunk_rows)
+    if hot is None:
+        w = Window.partitionBy(*keys).orderBy(*order_by)
+        return df.withColumn(out, F.row_number().over(w).cast("long"))
+    chunked = with_chunk_offsets(assign_chunks(df, hot, keys, order_by[0]), keys, F.lit(1))
+    w = Window.partitionBy(*keys, CHUNK).orderBy(*order_by)
+    return (chunked.withColumn(out, (F.row_number().over(w) + F.col("_offset")).cast("long"))
+            .drop(CHUNK, "_hot", "_offset"))

@@ -60,6 +60,19 @@ def test_split_values_over_255_characters_fail_the_clean(spark):
         C.clean_property_sales(sales).collect()
 
 
+@pytest.mark.parametrize("chunk_rows", [1, 2, 1_000_000])
+def test_numbering_hot_groups_in_chunks(spark, chunk_rows):
+    from rowcraft.operators.windows import number_within_group
+    # One hot group (including NULL keys) plus small groups.
+    rows = [(None if i % 3 else "a", i % 2, i) for i in range(40)] + [("b", 0, 100), ("b", 0, 101)]
+    df = spark.createDataFrame(rows, "k string, j int, id long")
+    got = number_within_group(df, ["k", "j"], ["id"], "n", chunk_rows=chunk_rows).collect()
+    expected = {}
+    for k, j, i in sorted(rows, key=lambda r: r[2]):
+        expected[(k, j, i)] = sum(1 for r in rows if (r[0], r[1]) == (k, j) and r[2] <= i)
+    assert {(r.k, r.j, r.id): r.n for r in got} == expected
+
+
 def test_dedup_is_idempotent_and_keeps_lowest_id(spark):
     sales = read_table(spark, data_dir("odd"), "property_sales")
     once = C.deduplicate_sales(sales)
