@@ -44,8 +44,15 @@ def batch_folder(table: str, batch_id: str | int) -> str:
 
 
 def append_batch(df: DataFrame, table: str, batch_id: str | int) -> None:
-    """Append ``df`` to ``table`` as batch ``batch_id``; idempotent per batch id."""
-    df.write.mode("overwrite").parquet(batch_folder(table, batch_id))
+    """Append ``df`` to ``table`` as batch ``batch_id``; idempotent per batch id.
+
+    A batch whose write finished is left alone.  A batch folder without its
+    completion marker can only be the partial output of an interrupted
+    attempt at this same batch, which the new attempt replaces.
+    """
+    folder = batch_folder(table, batch_id)
+    if not is_committed(folder):
+        df.write.mode("overwrite").parquet(folder)
 
 
 def read_appendable(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Plain sequential loops stating the capacity rules, used as test references."""
+"""Plain sequential loops stating the capacity rules; tests compare the jobs with them."""
 
 from __future__ import annotations
 

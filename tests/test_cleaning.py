@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowcraft.plans import cleaning as C
-from rowcraft.plans.reference_sql import reference_sql
+from rowcraft.plans.result_sql import result_sql
 from rowcraft.sources import SCHEMAS, read_table
 from tests.support import assert_same_rows, data_dir, physical_plan
 
@@ -17,7 +17,7 @@ JOBS = ["standardize_sale_date", "unparsed_sale_dates", "fill_property_address",
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_sql(spark, name, scale):
     base = data_dir(scale)
-    assert_same_rows(getattr(C, name + "_job")(spark, base), base, reference_sql(name))
+    assert_same_rows(getattr(C, name + "_job")(spark, base), base, result_sql(name))
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -25,12 +25,13 @@ def test_full_clean_matches_sql_and_writes_once(spark, scale, scratch):
     base = data_dir(scale)
     target = scratch + "/clean"
     out = C.write_clean_property_sales(read_table(spark, base, "property_sales"), target)
-    assert_same_rows(out, base, reference_sql("clean_property_sales"))
+    assert_same_rows(out, base, result_sql("clean_property_sales"))
     with pytest.raises(Exception):
         C.write_clean_property_sales(read_table(spark, base, "property_sales"), target)
 
 
 def _sale(uid, parcel, address, price=100, date="March 7, 2015", ref="L1"):
+    """A sale row made up for the tests (invented parcels and addresses)."""
     return (uid, parcel, "RES", address, date, price, ref, "N", None, None, None, None, None, None,
             None, None, None, None, None)
 

@@ -4,7 +4,7 @@ import pytest
 
 from rowcraft.operators.windows import running_total
 from rowcraft.plans import exploration as X
-from rowcraft.plans.reference_sql import reference_sql
+from rowcraft.plans.result_sql import result_sql
 from rowcraft.sources import SCHEMAS
 from tests.support import assert_same_rows, data_dir, is_sorted, physical_plan
 
@@ -18,7 +18,7 @@ JOBS = ["country_rows", "core_series", "fatality_ratio", "daily_infection_rate",
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_sql(spark, name, scale):
     base = data_dir(scale)
-    assert_same_rows(getattr(X, name + "_job")(spark, base), base, reference_sql(name))
+    assert_same_rows(getattr(X, name + "_job")(spark, base), base, result_sql(name))
 
 
 def test_running_total_ties_and_nulls(spark):
@@ -51,6 +51,7 @@ def test_global_totals_one_row_on_empty_input(spark):
 
 
 def test_fatality_ratio_pattern_ignores_case(spark):
+    # Daily rows made up for the test.
     rows = [("X", "c", "Val Rgentina", dt.date(2021, 1, 1), 1, 10, 1, 2, 0, None, dt.datetime(2021, 1, 2)),
             ("X", "c", "MARGENTINA", dt.date(2021, 1, 1), 1, 0, 1, 2, 0, None, dt.datetime(2021, 1, 2)),
             ("X", None, "Argentina", dt.date(2021, 1, 1), 1, 10, 1, 2, 0, None, dt.datetime(2021, 1, 2)),
@@ -61,6 +62,7 @@ def test_fatality_ratio_pattern_ignores_case(spark):
 
 
 def test_latest_revision_keeps_one_row_per_day(spark):
+    # Daily rows made up for the test: one day published twice, once as a repeat.
     t1, t2 = dt.datetime(2021, 1, 2), dt.datetime(2021, 1, 5)
     d = dt.date(2021, 1, 1)
     rows = [("X", "c", "A", d, 1, 5, 5, 0, 0, None, t1), ("X", "c", "A", d, 1, 6, 6, 0, 0, None, t2),
