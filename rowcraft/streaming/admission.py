@@ -92,7 +92,11 @@ def stream_admissions(spark: SparkSession, source: str, ledger_snapshot: DataFra
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         decided_dir = f"{decisions_root}/batch_id={batch_id}"
-        if not is_committed(decided_dir):
+        if is_committed(decided_dir):
+            # A replayed batch: its decisions are recorded already, but the batch must still
+            # be consumed so the state store commits this batch's version.
+            batch.write.format("noop").mode("overwrite").save()
+        else:
             (batch.withColumn("message", F.when(~F.col("accepted"), F.lit(message)))
              .write.mode("overwrite").parquet(decided_dir))
         decided = spark.read.parquet(decided_dir)

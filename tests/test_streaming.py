@@ -104,3 +104,63 @@ def test_insert_stream_equals_batch(spark, scratch):
     assert got == rows_of(batch)
     assert (read_appendable(spark, scratch + "/audit", SCHEMAS["assignment_audit"]).count()
             == read_appendable(spark, scratch + "/b_audit", SCHEMAS["assignment_audit"]).count())
+
+
+def _forget_last_commit(checkpoint):
+    """Make the query replay its last batch, as after a crash between the sink's
+    writes and the checkpoint's commit record."""
+    commits = sorted(glob.glob(os.path.join(checkpoint, "commits", "[0-9]*")), key=lambda p: int(os.path.basename(p)))
+    last = commits[-1]
+    os.remove(last)
+    checksum = os.path.join(os.path.dirname(last), "." + os.path.basename(last) + ".crc")
+    if os.path.exists(checksum):
+        os.remove(checksum)
+    return int(os.path.basename(last))
+
+
+def test_admission_stream_replayed_batch_adds_nothing(spark, scratch):
+    requests = read_table(spark, BASE, "assignment_requests")
+    ledger = read_table(spark, BASE, "assignments")
+    audit = read_table(spark, BASE, "assignment_audit")
+    land(requests, ["received_at", "request_id"], scratch + "/in", 3)
+
+    def run():
+        stream_admissions(spark, scratch + "/in", ledger, audit, scratch + "/ledger", scratch + "/audit",
+                          scratch + "/state", scratch + "/ck", max_files_per_trigger=1)
+    run()
+    before = rows_of(read_stream_decisions(spark, scratch + "/state"))
+    n_ledger = read_appendable(spark, scratch + "/ledger", SCHEMAS["assignments"]).count()
+    n_audit = read_appendable(spark, scratch + "/audit", SCHEMAS["assignment_audit"]).count()
+    _forget_last_commit(scratch + "/ck")
+    run()
+    assert rows_of(read_stream_decisions(spark, scratch + "/state")) == before
+    assert read_appendable(spark, scratch + "/ledger", SCHEMAS["assignments"]).count() == n_ledger
+    assert read_appendable(spark, scratch + "/audit", SCHEMAS["assignment_audit"]).count() == n_audit
+
+
+def test_coverage_stream_replayed_batch_changes_nothing(spark, scratch):
+    daily = read_table(spark, BASE, "daily_metrics")
+    land(daily, ["reported_at"], scratch + "/in", 3)
+    args = (spark, scratch + "/in", scratch + "/received", scratch + "/coverage", scratch + "/ck")
+    keep_coverage_current(*args, max_files_per_trigger=1)
+    _forget_last_commit(scratch + "/ck")
+    keep_coverage_current(*args, max_files_per_trigger=1)
+    assert rows_of(read_coverage(spark, scratch + "/coverage")) == rows_of(X.vaccination_coverage(daily))
+
+
+def test_insert_stream_replayed_batch_adds_nothing(spark, scratch):
+    inserts = read_table(spark, BASE, "assignment_inserts")
+    ledger = read_table(spark, BASE, "assignments")
+    audit = read_table(spark, BASE, "assignment_audit")
+    land(inserts, ["submitted_at", "statement_id"], scratch + "/in", 3)
+
+    def run():
+        stream_statements(spark, scratch + "/in", ledger, audit, scratch + "/ledger", scratch + "/audit",
+                          scratch + "/state", scratch + "/ck", max_files_per_trigger=1)
+    run()
+    before = rows_of(read_statement_verdicts(spark, scratch + "/state"))
+    n_audit = read_appendable(spark, scratch + "/audit", SCHEMAS["assignment_audit"]).count()
+    _forget_last_commit(scratch + "/ck")
+    run()
+    assert rows_of(read_statement_verdicts(spark, scratch + "/state")) == before
+    assert read_appendable(spark, scratch + "/audit", SCHEMAS["assignment_audit"]).count() == n_audit
