@@ -79,3 +79,9 @@ def fail_if_longer(c: str | Column, limit: int, what: str) -> Column:
 def whole_seconds(c: str | Column) -> Column:
     """Truncate a timestamp_ntz to whole seconds, keeping the type."""
     return F.date_trunc("second", _col(c)).cast("timestamp_ntz")
+
+
+def statement_time() -> Column:
+    """The current time in whole seconds, without a time zone; one value for the
+    whole query, as a statement's clock reading is."""
+    return F.date_trunc("second", F.current_timestamp()).cast("timestamp_ntz")

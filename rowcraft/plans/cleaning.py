@@ -25,6 +25,7 @@ from rowcraft.functions import (
     recode_yes_no,
 )
 from rowcraft.operators.profiling import distinct_profile, heavy_hitters
+from rowcraft.operators.rewrites import drop_columns
 from rowcraft.operators.windows import first_per_group, number_within_group
 from rowcraft.session import new_run_dir
 from rowcraft.sources import read_table
@@ -182,9 +183,9 @@ def clean_property_sales(sales: DataFrame) -> DataFrame:
                .transform(recode_sold_as_vacant)
                .transform(deduplicate_sales))
     checked = cleaned.withColumns({c: fail_if_longer(c, MAX_SPLIT_LENGTH, c) for c in SPLIT_COLUMNS})
-    kept = [c for c in checked.columns
-            if c not in SOURCE_COLUMNS_DROPPED and c not in SPLIT_COLUMNS and c != "sale_date_converted"]
-    return checked.select(*kept, "sale_date_converted", *SPLIT_COLUMNS)
+    dropped = drop_columns(checked, SOURCE_COLUMNS_DROPPED)
+    kept = [c for c in dropped.columns if c not in SPLIT_COLUMNS and c != "sale_date_converted"]
+    return dropped.select(*kept, "sale_date_converted", *SPLIT_COLUMNS)
 
 
 def write_clean_property_sales(sales: DataFrame, target: str) -> DataFrame:
