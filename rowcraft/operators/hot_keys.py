@@ -118,14 +118,23 @@ def with_chunk_offsets(chunked: DataFrame, key: str | Sequence[str], value: Colu
             .drop(*[f"_o_{i}" for i in range(len(keys))], "_o_chunk"))
 
 
-def entry_ranges(hot_rows: DataFrame, hot: DataFrame, opening: DataFrame, key: str, amount: str,
-                 order_by: Sequence[str], cap: int) -> DataFrame:
-    """Per hot chunk: the provable range [_lo, _hi] of the total at its start."""
+def _added(add: str, gate: str | None) -> Column:
+    amount = F.col(add).cast("long")
+    return amount if gate is None else F.when(F.col(gate), amount)
+
+
+def entry_ranges(hot_rows: DataFrame, hot: DataFrame, opening: DataFrame, key: str, add: str,
+                 order_by: Sequence[str], cap: int, gate: str | None = None) -> DataFrame:
+    """Per hot chunk: the provable range [_lo, _hi] of the total at its start.
+
+    ``add`` is what a passing step adds (only where ``gate`` holds); the key's
+    largest checked amount comes from ``hot._hmax``.
+    """
     within = (Window.partitionBy(key, CHUNK).orderBy(*order_by)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    chunks = (hot_rows.withColumn("_prefix", F.sum(F.col(amount).cast("long")).over(within))
+    chunks = (hot_rows.withColumn("_prefix", F.sum(_added(add, gate)).over(within))
               .groupBy(key, CHUNK)
-              .agg(F.coalesce(F.sum(F.col(amount).cast("long")), F.lit(0)).alias("_sum"),
+              .agg(F.coalesce(F.sum(_added(add, gate)), F.lit(0)).alias("_sum"),
                    F.greatest(F.lit(0), F.coalesce(F.max("_prefix"), F.lit(0))).cast("long").alias("_mp")))
     before = Window.partitionBy(key).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     first = Window.partitionBy(key).orderBy(CHUNK)
@@ -144,17 +153,21 @@ def entry_ranges(hot_rows: DataFrame, hot: DataFrame, opening: DataFrame, key: s
                          F.when(F.col("_first"), F.col("_open")).otherwise(hi).cast("long").alias("_hi"))
 
 
-def _tabulate(order_by: Sequence[str], amount: str, cap: int):
+def _tabulate(order_by: Sequence[str], check: str, add: str, gate: str | None, cap: int):
     def tabulate(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(list(order_by), kind="stable")
         lo, hi = int(rows["_lo"].iloc[0]), int(rows["_hi"].iloc[0])
         totals = np.arange(lo, hi + 1, dtype=np.int64)
         label = np.arange(len(totals))
-        for step, h in enumerate(rows[amount].tolist()):
-            if h is None or h != h:  # NULL amounts arrive as None or NaN
+        gates = rows[gate].tolist() if gate is not None else [True] * len(rows)
+        for step, (c, a, g) in enumerate(zip(rows[check].tolist(), rows[add].tolist(), gates)):
+            if not g:
                 continue
-            h = int(h)
-            totals = np.where(totals + h <= cap, totals + h, totals)
+            a = 0 if a is None or a != a else int(a)  # NULL amounts arrive as None or NaN
+            if c is None or c != c:
+                totals = totals + a
+            else:
+                totals = np.where(totals + int(c) <= cap, totals + a, totals)
             if step % 256 == 255 and len(totals) > 1:
                 totals, inverse = np.unique(totals, return_inverse=True)
                 label = inverse[label]
@@ -180,18 +193,23 @@ def _fold(rows: pd.DataFrame) -> pd.DataFrame:
 
 def chunk_entries(known: DataFrame, opening: DataFrame, key: str, amount: str,
                   order_by: Sequence[str], cap: int, chunk_rows: int = CHUNK_ROWS,
-                  max_range: int = MAX_ENTRY_RANGE) -> tuple[DataFrame, DataFrame | None]:
+                  max_range: int = MAX_ENTRY_RANGE, add: str | None = None,
+                  gate: str | None = None) -> tuple[DataFrame, DataFrame | None]:
     """(rows with ``_chunk``, entry totals per hot chunk or None).
 
-    Entry totals have columns key, _chunk, _opening.
+    Each row is a step: it passes when total + ``amount`` <= cap (always, for a
+    NULL amount) and then adds ``add`` (default ``amount``) if ``gate`` (a
+    boolean column, default true) holds.  Entry totals have columns key,
+    _chunk, _opening.
     """
+    add = add or amount
     hot = hot_keys(known, key, order_by[0], chunk_rows, amount)
     if hot is None:
         return known.withColumn(CHUNK, F.lit(0)), None
     chunked = assign_chunks(known, hot, key, order_by[0])
     hot_rows = chunked.filter(F.col("_hot"))
     chunked = chunked.drop("_hot")
-    ranges = cut_lineage(entry_ranges(hot_rows, hot, opening, key, amount, order_by, cap))
+    ranges = cut_lineage(entry_ranges(hot_rows, hot, opening, key, add, order_by, cap, gate))
     wide = [r[0] for r in ranges.filter(F.col("_hi") - F.col("_lo") + 1 > F.lit(max_range))
             .select(key).distinct().collect()]  # at most one value per hot key
     if wide:
@@ -200,9 +218,10 @@ def chunk_entries(known: DataFrame, opening: DataFrame, key: str, amount: str,
         hot_rows = hot_rows.filter(~F.col(key).isin(wide))
     key_type = known.schema[key].dataType
     tables = (hot_rows.join(ranges, [key, CHUNK])
-              .select(F.col(key).alias("_k"), CHUNK, "_lo", "_hi", amount, *order_by)
+              .select(F.col(key).alias("_k"), CHUNK, "_lo", "_hi",
+                      *sorted({amount, add} | ({gate} if gate else set())), *order_by)
               .groupBy("_k", CHUNK)
-              .applyInPandas(_tabulate(order_by, amount, cap),
+              .applyInPandas(_tabulate(order_by, amount, add, gate, cap),
                              T.StructType([T.StructField("_k", key_type), T.StructField(CHUNK, T.IntegerType()),
                                            T.StructField("_lo", T.LongType()),
                                            T.StructField("_exits", T.ArrayType(T.LongType()))])))
