@@ -194,16 +194,20 @@ def _fold(rows: pd.DataFrame) -> pd.DataFrame:
 def chunk_entries(known: DataFrame, opening: DataFrame, key: str, amount: str,
                   order_by: Sequence[str], cap: int, chunk_rows: int = CHUNK_ROWS,
                   max_range: int = MAX_ENTRY_RANGE, add: str | None = None,
-                  gate: str | None = None) -> tuple[DataFrame, DataFrame | None]:
+                  gate: str | None = None, hot: DataFrame | None | bool = True
+                  ) -> tuple[DataFrame, DataFrame | None]:
     """(rows with ``_chunk``, entry totals per hot chunk or None).
 
     Each row is a step: it passes when total + ``amount`` <= cap (always, for a
     NULL amount) and then adds ``add`` (default ``amount``) if ``gate`` (a
-    boolean column, default true) holds.  Entry totals have columns key,
-    _chunk, _opening.
+    boolean column, default true) holds.  ``hot`` may pass the result of
+    ``hot_keys`` computed earlier for the same keys (None: no hot key); by
+    default it is computed here.  Entry totals have columns key, _chunk,
+    _opening.
     """
     add = add or amount
-    hot = hot_keys(known, key, order_by[0], chunk_rows, amount)
+    if hot is True:
+        hot = hot_keys(known, key, order_by[0], chunk_rows, amount)
     if hot is None:
         return known.withColumn(CHUNK, F.lit(0)), None
     chunked = assign_chunks(known, hot, key, order_by[0])
