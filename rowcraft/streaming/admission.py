@@ -2,9 +2,22 @@
 
 Requests are judged on arrival (received_at, then request_id) against the
 project's total: the ledger snapshot taken at start plus everything accepted
-earlier in the stream.  The total is per-project state in
-``applyInPandasWithState`` and never expires, since the cap covers all
-history.  Requests with no project never accumulate and bypass the state.
+earlier in the stream.  The totals live in ``applyInPandasWithState`` state
+and never expire, since the cap covers all history.
+
+State is keyed by a fixed hash bucket of the project rather than by the
+project itself: each bucket's state holds the sorted project ids it has seen
+and their totals.  A micro-batch then costs at most ``state_buckets`` group
+calls instead of one per project touched, which is what dominates a
+per-project keying (each group call carries a fixed Python-side cost).  A
+bucket's state grows with the projects hashed to it, so choose the bucket
+count so that projects / buckets stays in the low thousands; it is fixed for
+the life of a checkpoint.  Requests with no project never accumulate; they
+are spread over the buckets by request id and never touch the state.
+
+The ledger snapshot's per-project totals are written once into the state
+folder at first start and reused on every restart, so a restart judges new
+projects against the same snapshot.
 
 Each micro-batch first records its decisions under ``state/decisions``, then
 numbers the accepted ones for the audit log, then appends ledger and audit
@@ -31,13 +44,21 @@ from rowcraft.plans.ingest import LEDGER_COLUMNS, REQUEST_COLUMNS, last_audit_id
 from rowcraft.session import ship_python_code
 from rowcraft.sources import SCHEMAS, read_table_stream
 from rowcraft.sources.sinks import append_batch, create_typed_table, is_committed, path_exists
-from rowcraft.streaming.common import run_stream
+from rowcraft.streaming.common import bucket_of, run_stream
 
 ARRIVAL_ORDER = ["received_at", "request_id"]
 
 _DECIDED = T.StructType(SCHEMAS["assignment_requests"].fields
                         + [T.StructField("accepted", T.BooleanType())])
-_STATE = T.StructType([T.StructField("total", T.LongType())])
+_STATE = T.StructType([T.StructField("projects", T.ArrayType(T.IntegerType())),
+                       T.StructField("totals", T.ArrayType(T.LongType()))])
+_STATE_BUCKET = "_state_bucket"
+STATE_BUCKETS = 1024
+
+
+def _missing(value) -> bool:
+    """NULL ints arrive in pandas as None or NaN."""
+    return value is None or value != value
 
 
 def _judge(cap: int):
@@ -45,44 +66,71 @@ def _judge(cap: int):
 
     def judge(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         frames = [c for c in chunks if len(c)]
+        if not frames:
+            return
         rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
         if len(rows) > 1:
             order = np.lexsort((rows["request_id"].to_numpy(), rows["received_at"].to_numpy()))
             rows = rows.take(order)
+        totals: dict[int, int] = {}
         if state.exists:
-            (total,) = state.get
-        else:
-            opening = rows["_opening"].iloc[0]
-            total = 0 if pd.isna(opening) else int(opening)
+            projects, stored = state.get
+            totals = dict(zip(projects, stored))
         verdicts = np.ones(len(rows), dtype=bool)
-        for i, hours in enumerate(rows["hours"].tolist()):
-            if hours is None or hours != hours:  # NULL hours arrive as None or NaN
+        touched = False
+        for i, (project, hours, opening) in enumerate(zip(rows["project_id"].tolist(), rows["hours"].tolist(),
+                                                          rows["_opening"].tolist())):
+            if _missing(project):
+                verdicts[i] = _missing(hours) or hours <= cap
+                continue
+            project = int(project)
+            total = totals.get(project)
+            if total is None:
+                total = 0 if _missing(opening) else int(opening)
+                totals[project] = total
+                touched = True
+            if _missing(hours):
                 continue
             if total + hours <= cap:
-                total += hours
+                totals[project] = total + int(hours)
+                touched = True
             else:
                 verdicts[i] = False
-        state.update((int(total),))
+        if touched:
+            projects = sorted(totals)
+            state.update((projects, [totals[p] for p in projects]))
         yield rows[columns].assign(accepted=verdicts)
     return judge
 
 
-def decide_stream(requests: DataFrame, ledger_snapshot: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
-    """Streaming verdicts: request columns plus ``accepted``."""
+def seed_totals(spark: SparkSession, ledger_snapshot: DataFrame, state_dir: str) -> DataFrame:
+    """Per-project totals of the ledger snapshot, written once into the state folder."""
+    folder = f"{state_dir.rstrip('/')}/opening"
+    if not is_committed(folder):
+        opening_totals(ledger_snapshot).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def decide_stream(requests: DataFrame, opening: DataFrame, cap: int = DEFAULT_CAP,
+                  state_buckets: int = STATE_BUCKETS) -> DataFrame:
+    """Streaming verdicts: request columns plus ``accepted``.
+
+    ``opening`` holds one row per project (``project_id``, ``_opening``), as
+    written by ``seed_totals``.
+    """
     ship_python_code()
-    opening = opening_totals(ledger_snapshot)
-    keyed = requests.filter(F.col("project_id").isNotNull()).join(opening, "project_id", "left")
-    judged = keyed.groupBy("project_id").applyInPandasWithState(
+    bucket = F.when(F.col("project_id").isNull(), bucket_of("request_id", buckets=state_buckets)) \
+        .otherwise(bucket_of("project_id", buckets=state_buckets))
+    keyed = requests.join(opening, "project_id", "left").withColumn(_STATE_BUCKET, bucket)
+    return keyed.groupBy(_STATE_BUCKET).applyInPandasWithState(
         _judge(cap), _DECIDED, _STATE, "append", GroupStateTimeout.NoTimeout)
-    loose = requests.filter(F.col("project_id").isNull()).withColumn(
-        "accepted", F.coalesce(F.col("hours") <= F.lit(cap), F.lit(True)))
-    return judged.unionByName(loose)
 
 
 def stream_admissions(spark: SparkSession, source: str, ledger_snapshot: DataFrame, audit: DataFrame,
                       ledger_target: str, audit_target: str, state_dir: str, checkpoint: str,
                       cap: int = DEFAULT_CAP, message: str = REJECTION_MESSAGE,
-                      max_files_per_trigger: int | None = None, available_now: bool = True):
+                      max_files_per_trigger: int | None = None, available_now: bool = True,
+                      state_buckets: int = STATE_BUCKETS):
     """Run the capped admission over the request files arriving in ``source``."""
     decisions_root = f"{state_dir.rstrip('/')}/decisions"
     audited_root = f"{state_dir.rstrip('/')}/audited"
@@ -116,8 +164,9 @@ def stream_admissions(spark: SparkSession, source: str, ledger_snapshot: DataFra
                                     whole_seconds("requested_at").alias("assigned_at")),
                      audit_target, batch_id)
 
+    opening = seed_totals(spark, ledger_snapshot, state_dir)
     stream = decide_stream(read_table_stream(spark, source, "assignment_requests", max_files_per_trigger),
-                           ledger_snapshot, cap)
+                           opening, cap, state_buckets)
     return run_stream(stream, handle, checkpoint, available_now)
 
 
