@@ -43,6 +43,18 @@ def batch_folder(table: str, batch_id: str | int) -> str:
     return f"{table.rstrip('/')}/batch_id={batch_id}"
 
 
+def latest_batch_before(table: str, batch_id: int) -> int | None:
+    """The highest batch id below ``batch_id`` whose ``batch_id=<id>`` folder under
+    ``table`` finished writing, or None.  Lists one folder level only."""
+    filesystem, local = _filesystem(table)
+    found = [info.base_name for info in filesystem.get_file_info(pafs.FileSelector(local, allow_not_found=True))
+             if info.type == pafs.FileType.Directory and info.base_name.startswith("batch_id=")]
+    for b in sorted((int(name[len("batch_id="):]) for name in found), reverse=True):
+        if b < batch_id and is_committed(batch_folder(table, b)):
+            return b
+    return None
+
+
 def append_batch(df: DataFrame, table: str, batch_id: str | int) -> None:
     """Append ``df`` to ``table`` as batch ``batch_id``; idempotent per batch id.
 

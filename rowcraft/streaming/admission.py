@@ -43,7 +43,14 @@ from rowcraft.operators.sequence import assign_sequence_ids
 from rowcraft.plans.ingest import LEDGER_COLUMNS, REQUEST_COLUMNS, last_audit_id
 from rowcraft.session import ship_python_code
 from rowcraft.sources import SCHEMAS, read_table_stream
-from rowcraft.sources.sinks import append_batch, create_typed_table, is_committed, path_exists
+from rowcraft.sources.sinks import (
+    append_batch,
+    batch_folder,
+    create_typed_table,
+    is_committed,
+    latest_batch_before,
+    path_exists,
+)
 from rowcraft.streaming.common import bucket_of, run_stream
 
 ARRIVAL_ORDER = ["received_at", "request_id"]
@@ -134,12 +141,13 @@ def stream_admissions(spark: SparkSession, source: str, ledger_snapshot: DataFra
     """Run the capped admission over the request files arriving in ``source``."""
     decisions_root = f"{state_dir.rstrip('/')}/decisions"
     audited_root = f"{state_dir.rstrip('/')}/audited"
+    ends_root = f"{state_dir.rstrip('/')}/ends"
     create_typed_table(spark, ledger_target, SCHEMAS["assignments"])
     create_typed_table(spark, audit_target, SCHEMAS["assignment_audit"])
     base_audit_id = last_audit_id(audit)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decided_dir = f"{decisions_root}/batch_id={batch_id}"
+        decided_dir = batch_folder(decisions_root, batch_id)
         if is_committed(decided_dir):
             # A replayed batch: its decisions are recorded already, but the batch must still
             # be consumed so the state store commits this batch's version.
@@ -148,12 +156,11 @@ def stream_admissions(spark: SparkSession, source: str, ledger_snapshot: DataFra
             (batch.withColumn("message", F.when(~F.col("accepted"), F.lit(message)))
              .write.mode("overwrite").parquet(decided_dir))
         decided = spark.read.parquet(decided_dir)
-        audited_dir = f"{audited_root}/batch_id={batch_id}"
+        audited_dir = batch_folder(audited_root, batch_id)
+        prev = latest_batch_before(ends_root, batch_id)
+        start = base_audit_id if prev is None else \
+            spark.read.parquet(batch_folder(ends_root, prev)).first()["last_audit_id"]
         if not is_committed(audited_dir):
-            start = base_audit_id
-            if path_exists(audited_root):
-                earlier = spark.read.parquet(audited_root).filter(F.col("batch_id") < batch_id)
-                start = max(start, last_audit_id(earlier))
             numbered = assign_sequence_ids(decided.filter(F.col("accepted")), ARRIVAL_ORDER, "audit_id",
                                            start=start)
             numbered.select("audit_id", *LEDGER_COLUMNS, "requested_at").write.mode("overwrite").parquet(
@@ -163,6 +170,9 @@ def stream_admissions(spark: SparkSession, source: str, ledger_snapshot: DataFra
         append_batch(audited.select("audit_id", *LEDGER_COLUMNS,
                                     whole_seconds("requested_at").alias("assigned_at")),
                      audit_target, batch_id)
+        # greatest() skips NULL, so a batch that accepts nothing keeps the previous end.
+        end = audited.agg(F.greatest(F.max("audit_id"), F.lit(start).cast("long")).alias("last_audit_id"))
+        append_batch(end, ends_root, batch_id)
 
     opening = seed_totals(spark, ledger_snapshot, state_dir)
     stream = decide_stream(read_table_stream(spark, source, "assignment_requests", max_files_per_trigger),

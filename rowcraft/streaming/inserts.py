@@ -2,11 +2,15 @@
 
 Statements cannot be keyed by project (one statement may touch several), so
 the running project totals are kept as tables in the state folder instead of
-per-key state: each micro-batch reads the snapshot totals plus the rows
-inserted by earlier batches, settles its own statements with the same
-fixed-point operator as the batch job, and records verdicts, inserted rows
-(numbered for the audit log) and the ledger and audit appends under its batch
-id.  Each step is skipped on replay once recorded.
+per-key state: ``totals/batch_id=<b>`` holds every project's total after
+batch b (one row per project), and ``ends/batch_id=<b>`` the last audit id
+after it.  Each micro-batch starts from the previous batch's two tables (the
+ledger snapshot and the audit log before the first batch), so its cost grows
+with the number of projects, never with the stream's history.  It settles
+its own statements with the same fixed-point operator as the batch job and
+records verdicts, inserted rows (numbered for the audit log), the ledger and
+audit appends and the new totals under its batch id; each step is skipped on
+replay once recorded.
 """
 
 from __future__ import annotations
@@ -19,9 +23,14 @@ from rowcraft.operators.admission import DEFAULT_CAP, REJECTION_MESSAGE, opening
 from rowcraft.operators.sequence import assign_sequence_ids
 from rowcraft.operators.statements import decide_statements
 from rowcraft.plans.ingest import LEDGER_COLUMNS, last_audit_id
-from rowcraft.session import cut_lineage
 from rowcraft.sources import SCHEMAS, read_table_stream
-from rowcraft.sources.sinks import append_batch, create_typed_table, is_committed, path_exists
+from rowcraft.sources.sinks import (
+    append_batch,
+    batch_folder,
+    create_typed_table,
+    is_committed,
+    latest_batch_before,
+)
 from rowcraft.streaming.common import run_stream
 
 STATEMENT_COLUMNS = ["statement_id", "submitted_at", "row_count", "accepted", "failed_row_no", "message"]
@@ -35,40 +44,28 @@ def stream_statements(spark: SparkSession, source: str, ledger_snapshot: DataFra
     root = state_dir.rstrip("/")
     create_typed_table(spark, ledger_target, SCHEMAS["assignments"])
     create_typed_table(spark, audit_target, SCHEMAS["assignment_audit"])
-    snapshot = cut_lineage(opening_totals(ledger_snapshot))
     base_audit_id = last_audit_id(audit)
 
-    def earlier(name: str, batch_id: int) -> DataFrame | None:
-        folder = f"{root}/{name}"
-        if not path_exists(folder):
-            return None
-        return spark.read.parquet(folder).filter(F.col("batch_id") < batch_id)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows_dir = f"{root}/rows/batch_id={batch_id}"
+        rows_dir = batch_folder(f"{root}/rows", batch_id)
         if not is_committed(rows_dir):
             batch.write.mode("overwrite").parquet(rows_dir)
         rows = spark.read.parquet(rows_dir)
 
-        verdict_dir = f"{root}/statements/batch_id={batch_id}"
+        prev = latest_batch_before(f"{root}/totals", batch_id)
+        if prev is None:
+            opening, start = opening_totals(ledger_snapshot), base_audit_id
+        else:
+            opening = spark.read.parquet(batch_folder(f"{root}/totals", prev))
+            start = spark.read.parquet(batch_folder(f"{root}/ends", prev)).first()["last_audit_id"]
+
+        verdict_dir = batch_folder(f"{root}/statements", batch_id)
         if not is_committed(verdict_dir):
-            opening = snapshot
-            before = earlier("inserted", batch_id)
-            if before is not None:
-                added = (before.filter(F.col("project_id").isNotNull())
-                         .groupBy("project_id")
-                         .agg(F.coalesce(F.sum("hours"), F.lit(0)).cast("long").alias("_opening")))
-                opening = (snapshot.unionByName(added).groupBy("project_id")
-                           .agg(F.sum("_opening").alias("_opening")))
             decide_statements(rows, opening, cap, message).write.mode("overwrite").parquet(verdict_dir)
         statements = spark.read.parquet(verdict_dir)
 
-        inserted_dir = f"{root}/inserted/batch_id={batch_id}"
+        inserted_dir = batch_folder(f"{root}/inserted", batch_id)
         if not is_committed(inserted_dir):
-            start = base_audit_id
-            before = earlier("inserted", batch_id)
-            if before is not None:
-                start = max(start, last_audit_id(before))
             accepted = statements.filter(F.col("accepted")).select(
                 "statement_id", F.col("submitted_at").alias("_stmt_at"))
             inserted = rows.join(accepted, "statement_id")
@@ -80,6 +77,13 @@ def stream_statements(spark: SparkSession, source: str, ledger_snapshot: DataFra
         append_batch(inserted.select("audit_id", *LEDGER_COLUMNS,
                                      whole_seconds("submitted_at").alias("assigned_at")),
                      audit_target, batch_id)
+        added = (inserted.filter(F.col("project_id").isNotNull()).groupBy("project_id")
+                 .agg(F.coalesce(F.sum("hours"), F.lit(0)).cast("long").alias("_opening")))
+        append_batch(opening.unionByName(added).groupBy("project_id").agg(F.sum("_opening").alias("_opening")),
+                     f"{root}/totals", batch_id)
+        # greatest() skips NULL, so a batch that inserts nothing keeps the previous end.
+        ends = inserted.agg(F.greatest(F.max("audit_id"), F.lit(start).cast("long")).alias("last_audit_id"))
+        append_batch(ends, f"{root}/ends", batch_id)
 
     stream = read_table_stream(spark, source, "assignment_inserts", max_files_per_trigger)
     return run_stream(stream, handle, checkpoint, available_now)

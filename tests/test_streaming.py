@@ -102,8 +102,9 @@ def test_insert_stream_equals_batch(spark, scratch):
     batch = I.guarded_insert_and_record(spark, inserts, ledger, audit, scratch + "/b_ledger",
                                         scratch + "/b_audit", scratch + "/b_state", "b")
     assert got == rows_of(batch)
-    assert (read_appendable(spark, scratch + "/audit", SCHEMAS["assignment_audit"]).count()
-            == read_appendable(spark, scratch + "/b_audit", SCHEMAS["assignment_audit"]).count())
+    stream_audit = read_appendable(spark, scratch + "/audit", SCHEMAS["assignment_audit"])
+    batch_audit = read_appendable(spark, scratch + "/b_audit", SCHEMAS["assignment_audit"])
+    assert rows_of(stream_audit) == rows_of(batch_audit)
 
 
 def _forget_last_commit(checkpoint):
