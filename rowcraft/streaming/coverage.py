@@ -1,10 +1,22 @@
 """Vaccination coverage kept current while daily rows arrive as a stream.
 
-A late row changes the running totals of every later date of its location,
-so each micro-batch recomputes the coverage of the locations it touched.
-Locations are hashed into buckets; the received country rows are kept in a
-bucketed table, and each batch rewrites only the buckets it touched (dynamic
-partition overwrite), computing them from all rows received so far.  The
+Running totals are per location and ordered by date, so a batch whose rows
+all come after everything received for their location only extends that
+location's series: each new row's total is the location's carried total plus
+the running total within the batch.  Each batch therefore carries forward a
+small table with one row per location (last date received and total so far,
+``<coverage>/_last``) and reads no history for in-order rows.
+
+A late row (dated on or before the last date received for its location)
+changes the totals of every later row of that location.  Locations are
+hashed into buckets, and a bucket holding a late row is rebuilt from all rows
+received for it; the received rows are stored by bucket, so only those
+buckets are read.  The rebuild is recorded in ``<coverage>/_rebuilt``, and
+readers take each bucket's rows from its latest rebuild onward.
+
+The coverage table and the received rows are partitioned by (bucket, batch
+id) and written with dynamic partition overwrite, and the carried tables are
+written once per batch id, so a replayed batch rewrites the same output.  The
 result never depends on how rows are split into batches.
 """
 
@@ -12,50 +24,107 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from rowcraft.plans.exploration import country_rows, vaccination_coverage
+from rowcraft.functions import percent
+from rowcraft.plans.exploration import (
+    COVERAGE_COLUMNS,
+    country_rows,
+    vaccination_coverage,
+    with_rolling_vaccinations,
+)
 from rowcraft.sources import SCHEMAS, read_table_stream
-from rowcraft.sources.sinks import path_exists
-from rowcraft.streaming.common import BUCKET, bucket_of, overwrite_buckets, run_stream, touched_buckets
+from rowcraft.sources.sinks import append_batch, batch_folder, latest_batch_before, path_exists
+from rowcraft.streaming.common import BUCKET, bucket_of, run_stream
 
 COVERAGE_OUTPUT = ["continent", "location", "date", "population", "new_vaccinations",
                    "rolling_people_vaccinated", "percentage_people_vaccinated"]
+BATCH = "batch_id"
+
 
+def _write_partitions(df: DataFrame, table: str, batch_id: int) -> None:
+    """Replace exactly the (bucket, batch) partitions present in ``df``."""
+    (df.withColumn(BATCH, F.lit(batch_id)).repartition(BUCKET).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET, BATCH).parquet(table))
 
-def _received_schema() -> T.StructType:
-    return T.StructType(SCHEMAS["daily_metrics"].fields + [T.StructField(BUCKET, T.IntegerType())])
+
+def _rebuilds(spark: SparkSession, coverage: str) -> DataFrame | None:
+    """Per bucket, the batch id of its latest rebuild (at most one row per bucket)."""
+    root = f"{coverage.rstrip('/')}/_rebuilt"
+    if not path_exists(root):
+        return None
+    return spark.read.parquet(root).groupBy(BUCKET).agg(F.max(BATCH).alias("_from"))
 
 
 def keep_coverage_current(spark: SparkSession, source: str, received: str, coverage: str,
                           checkpoint: str, max_files_per_trigger: int | None = None,
                           available_now: bool = True):
     """Stream daily rows from the Parquet folder ``source`` into the coverage table
-    ``coverage`` (bucketed by location), keeping received rows in ``received``."""
+    ``coverage`` (partitioned by location bucket), keeping received rows in ``received``."""
+    last_root = f"{coverage.rstrip('/')}/_last"
+    rebuilt_root = f"{coverage.rstrip('/')}/_rebuilt"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = country_rows(batch).withColumn(BUCKET, bucket_of("location"))
-        overwrite_buckets_for_batch(rows, received, batch_id)
-        buckets = touched_buckets(spark.read.parquet(f"{received}/batch_id={batch_id}"))
+        rows = country_rows(batch).select(*COVERAGE_COLUMNS).withColumn(BUCKET, bucket_of("location"))
+        _write_partitions(rows, received, batch_id)
+        arrived = spark.read.parquet(received).filter(F.col(BATCH) == batch_id).drop(BATCH)
+        prev = latest_batch_before(last_root, batch_id)
+        carried = None if prev is None else spark.read.parquet(batch_folder(last_root, prev))
+        spans = arrived.groupBy(BUCKET, "location").agg(
+            F.min("date").alias("_first"), F.max("date").alias("last_date"),
+            F.sum("new_vaccinations").alias("total"))
+        if carried is None:
+            flagged = spans.withColumn("_late", F.lit(False))
+        else:
+            seen = carried.select("location", F.col("last_date").alias("_seen"))
+            flagged = spans.join(seen, "location", "left").withColumn(
+                "_late", F.coalesce(F.col("_first") <= F.col("_seen"), F.lit(False)))
+        # One row per touched bucket, so at most BUCKETS rows reach the driver.
+        buckets = flagged.groupBy(BUCKET).agg(F.max("_late").alias("_late")).collect()
         if not buckets:
             return
-        history = (spark.read.schema(_received_schema()).option("recursiveFileLookup", "true")
-                   .parquet(received).filter(F.col(BUCKET).isin(buckets)))
-        refreshed = vaccination_coverage(history).withColumn(BUCKET, bucket_of("location"))
-        overwrite_buckets(refreshed.select(*COVERAGE_OUTPUT, BUCKET), coverage)
+        late = sorted(r[0] for r in buckets if r[1])
+        parts = []
+        if len(late) < len(buckets):
+            fresh = arrived.filter(~F.col(BUCKET).isin(late)) if late else arrived
+            extended = with_rolling_vaccinations(fresh.drop(BUCKET))
+            if carried is not None:
+                before = carried.select("location", F.col("total").alias("_carried"))
+                within = F.col("rolling_people_vaccinated")
+                extended = (extended.join(before, "location", "left")
+                            .withColumn("rolling_people_vaccinated",
+                                        F.coalesce(within + F.col("_carried"), within, F.col("_carried")))
+                            .drop("_carried"))
+            parts.append(extended.withColumn("percentage_people_vaccinated",
+                                             percent("rolling_people_vaccinated", "population")))
+        if late:
+            history = spark.read.parquet(received).filter(F.col(BUCKET).isin(late)).drop(BATCH, BUCKET)
+            parts.append(vaccination_coverage(history))
+        output = parts[0].select(*COVERAGE_OUTPUT)
+        for part in parts[1:]:
+            output = output.unionByName(part.select(*COVERAGE_OUTPUT))
+        _write_partitions(output.withColumn(BUCKET, bucket_of("location")), coverage, batch_id)
+        if late:
+            append_batch(spark.createDataFrame([(b, batch_id) for b in late], f"{BUCKET} int, {BATCH} int"),
+                         rebuilt_root, batch_id)
+        spans = spans.select("location", "last_date", "total")
+        merged = spans if carried is None else carried.unionByName(spans)
+        append_batch(merged.groupBy("location").agg(F.max("last_date").alias("last_date"),
+                                                     F.sum("total").alias("total")),
+                     last_root, batch_id)
 
     stream = read_table_stream(spark, source, "daily_metrics", max_files_per_trigger)
     return run_stream(stream, handle, checkpoint, available_now)
 
 
-def overwrite_buckets_for_batch(rows: DataFrame, received: str, batch_id: int) -> None:
-    """Record one micro-batch's rows under ``received/batch_id=<id>`` (replaced on replay)."""
-    rows.write.mode("overwrite").parquet(f"{received}/batch_id={batch_id}")
-
-
 def read_coverage(spark: SparkSession, coverage: str) -> DataFrame:
-    """The coverage table's current content, without its bucket column."""
+    """The coverage table's current content: for each bucket, the rows written
+    since its latest rebuild."""
     if not path_exists(coverage):
         empty = vaccination_coverage(spark.createDataFrame([], SCHEMAS["daily_metrics"]))
         return empty.select(*COVERAGE_OUTPUT)
-    return spark.read.parquet(coverage).select(*COVERAGE_OUTPUT)
+    table = spark.read.parquet(coverage)
+    marks = _rebuilds(spark, coverage)
+    if marks is not None:  # one row per bucket
+        table = (table.join(F.broadcast(marks), BUCKET, "left")
+                 .filter(F.col("_from").isNull() | (F.col(BATCH) >= F.col("_from"))))
+    return table.select(*COVERAGE_OUTPUT)

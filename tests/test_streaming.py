@@ -55,6 +55,39 @@ def test_coverage_stream_equals_batch_across_restart(spark, scratch):
     assert rows_of(read_coverage(spark, scratch + "/coverage")) == rows_of(X.vaccination_coverage(daily))
 
 
+def _daily(day, location, vaccinations, continent="Europe", reported=0):
+    from datetime import date, datetime, timedelta
+    return ("XX", continent, location, date(2021, 1, day), 1000, None, None, None, None, vaccinations,
+            datetime(2021, 2, 1) + timedelta(hours=reported))
+
+
+def test_coverage_stream_extends_in_order_rows_and_rebuilds_late_ones(spark, scratch):
+    # Made-up rows: in-order batches for Alpha and Beta (NULL doses, tied dates), then
+    # a late Alpha row, a row with no continent, and a new location.
+    batches = [
+        [_daily(1, "Alpha", None), _daily(2, "Alpha", 5), _daily(1, "Beta", 7)],
+        [_daily(3, "Alpha", 4), _daily(3, "Alpha", 1, reported=1), _daily(2, "Beta", None)],
+        [_daily(2, "Alpha", 10, reported=2), _daily(4, "Beta", 3), _daily(1, "Gamma", 2),
+         _daily(5, "Alpha", 1, continent=None)],
+        [_daily(6, "Alpha", 2), _daily(5, "Beta", None)],
+    ]
+    folder = scratch + "/in"
+    os.makedirs(folder)
+    base = time.time() - 1000
+    for k, rows in enumerate(batches):
+        staging = f"{scratch}/staging{k}"
+        spark.createDataFrame(rows, SCHEMAS["daily_metrics"]).coalesce(1).write.parquet(staging)
+        (part,) = glob.glob(os.path.join(staging, "part-*.parquet"))
+        target = os.path.join(folder, f"batch{k}.parquet")
+        os.link(part, target)
+        os.utime(target, (base + k, base + k))
+    keep_coverage_current(spark, folder, scratch + "/received", scratch + "/coverage", scratch + "/ck",
+                          max_files_per_trigger=1)
+    everything = spark.createDataFrame([r for rows in batches for r in rows], SCHEMAS["daily_metrics"])
+    assert rows_of(read_coverage(spark, scratch + "/coverage")) == rows_of(X.vaccination_coverage(everything))
+    assert os.path.isdir(scratch + "/coverage/_rebuilt")
+
+
 def test_clean_stream_equals_batch_clean(spark, scratch):
     sales = read_table(spark, BASE, "property_sales")
     rest = land(sales, [F.xxhash64("unique_id")], scratch + "/in", 3, first=1)
