@@ -26,8 +26,8 @@ from rowcraft.functions import (
 )
 from rowcraft.operators.profiling import distinct_profile, heavy_hitters
 from rowcraft.operators.rewrites import drop_columns
-from rowcraft.operators.windows import first_per_group, number_within_group
-from rowcraft.session import new_run_dir
+from rowcraft.operators.windows import BROADCAST_ROW_LIMIT, first_per_group, number_within_group
+from rowcraft.session import cut_lineage, new_run_dir
 from rowcraft.sources import read_table
 
 ID, PARCEL, ADDRESS = "unique_id", "parcel_id", "property_address"
@@ -36,6 +36,8 @@ SOURCE_COLUMNS_DROPPED = ["owner_address", "tax_district", "property_address", "
 SPLIT_COLUMNS = ["property_split_address", "property_split_city",
                  "owner_split_address", "owner_split_city", "owner_split_state"]
 MAX_SPLIT_LENGTH = 255
+FENCE_MULTIPLIER = 1.5       # Tukey's fences: quartile -/+ 1.5 x interquartile range
+QUANTILE_ACCURACY = 10_000   # percentile_approx: rank error at most group size / accuracy
 
 
 def _sales(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -195,6 +197,39 @@ def write_clean_property_sales(sales: DataFrame, target: str) -> DataFrame:
     return sales.sparkSession.read.parquet(target)
 
 
+def sales_price_outliers(sales: DataFrame, group: str = "land_use", multiplier: float = FENCE_MULTIPLIER,
+                         accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Sales whose price lies outside Tukey's fences of their ``group``, to review
+    before the clean: below Q1 - m * IQR (``low``) or above Q3 + m * IQR (``high``).
+
+    Quartiles are the values at rank ceil(p * n) of the group's non-NULL
+    prices, from ``percentile_approx``: a mergeable sketch of bounded size per
+    group, partially aggregated before the shuffle, so a group holding most
+    sales is never gathered into one task.  They are exact while a group has
+    fewer than ``accuracy`` prices and within a rank error of n / accuracy
+    beyond.  The fences (one row per group) are broadcast after their row
+    count is checked, otherwise shuffle-joined.  NULL prices are not judged;
+    NULL groups form one group.
+    """
+    priced = sales.filter(F.col("sale_price").isNotNull())
+    quartiles = F.percentile_approx("sale_price", [0.25, 0.5, 0.75], accuracy)
+    spread = F.col("_q")[2] - F.col("_q")[0]
+    fences = cut_lineage(
+        priced.groupBy(F.col(group).alias("_group")).agg(quartiles.alias("_q"))
+        .select("_group", F.col("_q")[1].alias("median_price"),
+                (F.col("_q")[0] - F.lit(multiplier) * spread).alias("low_fence"),
+                (F.col("_q")[2] + F.lit(multiplier) * spread).alias("high_fence")))
+    if fences.count() <= BROADCAST_ROW_LIMIT:
+        fences = F.broadcast(fences)
+    price = F.col("sale_price")
+    return (priced.join(fences, priced[group].eqNullSafe(fences["_group"]))
+            .withColumn("direction", F.when(price < F.col("low_fence"), F.lit("low"))
+                        .when(price > F.col("high_fence"), F.lit("high")))
+            .filter(F.col("direction").isNotNull())
+            .select(ID, PARCEL, group, "sale_price", "median_price", "low_fence", "high_fence", "direction")
+            .orderBy(group, ID))
+
+
 def approx_value_frequencies(sales: DataFrame, column: str = "parcel_id") -> DataFrame:
     """Heavy-hitter profile: values holding at least 0.1% of the non-NULL values,
     each with a count accurate to 0.02% of them."""
@@ -261,6 +296,10 @@ def clean_property_sales_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_clean_property_sales(_sales(spark, base_dir), target)
 
 
+def sales_price_outliers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sales_price_outliers(_sales(spark, base_dir))
+
+
 def approx_value_frequencies_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx_value_frequencies(_sales(spark, base_dir))
 

@@ -10,7 +10,8 @@ from tests.support import assert_same_rows, data_dir, physical_plan
 
 JOBS = ["standardize_sale_date", "unparsed_sale_dates", "fill_property_address", "unfillable_addresses",
         "fill_candidates", "conflicting_parcel_addresses", "split_property_address", "split_owner_address",
-        "value_frequencies", "recode_sold_as_vacant", "deduplicate_sales", "remaining_duplicates"]
+        "value_frequencies", "recode_sold_as_vacant", "deduplicate_sales", "remaining_duplicates",
+        "sales_price_outliers"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -134,3 +135,14 @@ def test_cleaning_plans_avoid_python_and_pairs(spark):
     plan = physical_plan(C.clean_property_sales(sales))
     assert "Python" not in plan and "CartesianProduct" not in plan
     assert "PushedFilters" in plan
+
+
+def test_price_outliers_hand_case(spark):
+    # Made-up sales: land use A has prices 1..8 plus 100 (Q1 = 3, Q3 = 7, fences -3 and 13);
+    # B has one price and a NULL price, so it has no spread and nothing outside it.
+    rows = [(i, f"P{i}", "A", i) for i in range(1, 9)] + [(9, "P9", "A", 100), (10, "P10", "B", 5),
+                                                          (11, "P11", "B", None)]
+    cols = ["unique_id", "parcel_id", "land_use", "sale_price"]
+    sales = spark.createDataFrame(rows, "unique_id long, parcel_id string, land_use string, sale_price long")
+    got = [tuple(r) for r in C.sales_price_outliers(sales.select(*cols)).collect()]
+    assert got == [(9, "P9", "A", 100, 5, -3.0, 13.0, "high")]
