@@ -45,7 +45,13 @@ def batch_folder(table: str, batch_id: str | int) -> str:
 
 def latest_batch_before(table: str, batch_id: int) -> int | None:
     """The highest batch id below ``batch_id`` whose ``batch_id=<id>`` folder under
-    ``table`` finished writing, or None.  Lists one folder level only."""
+    ``table`` finished writing, or None.
+
+    Stream batches are numbered consecutively, so the previous id is checked
+    first; the folder is listed (one level) only when it is missing.
+    """
+    if batch_id > 0 and is_committed(batch_folder(table, batch_id - 1)):
+        return batch_id - 1
     filesystem, local = _filesystem(table)
     found = [info.base_name for info in filesystem.get_file_info(pafs.FileSelector(local, allow_not_found=True))
              if info.type == pafs.FileType.Directory and info.base_name.startswith("batch_id=")]
