@@ -71,21 +71,46 @@ def test_coverage_stream_extends_in_order_rows_and_rebuilds_late_ones(spark, scr
          _daily(5, "Alpha", 1, continent=None)],
         [_daily(6, "Alpha", 2), _daily(5, "Beta", None)],
     ]
-    folder = scratch + "/in"
+    _land_batches(spark, batches, scratch + "/in", scratch)
+    keep_coverage_current(spark, scratch + "/in", scratch + "/received", scratch + "/coverage", scratch + "/ck",
+                          max_files_per_trigger=1)
+    everything = spark.createDataFrame([r for rows in batches for r in rows], SCHEMAS["daily_metrics"])
+    assert rows_of(read_coverage(spark, scratch + "/coverage")) == rows_of(X.vaccination_coverage(everything))
+    assert os.path.isdir(scratch + "/coverage/_rebuilt")
+
+
+def _land_batches(spark, batches, folder, staging_root):
+    """Write each list of made-up daily rows as one file of ``folder``, oldest first."""
     os.makedirs(folder)
     base = time.time() - 1000
     for k, rows in enumerate(batches):
-        staging = f"{scratch}/staging{k}"
+        staging = f"{staging_root}/staging{k}"
         spark.createDataFrame(rows, SCHEMAS["daily_metrics"]).coalesce(1).write.parquet(staging)
         (part,) = glob.glob(os.path.join(staging, "part-*.parquet"))
         target = os.path.join(folder, f"batch{k}.parquet")
         os.link(part, target)
         os.utime(target, (base + k, base + k))
-    keep_coverage_current(spark, folder, scratch + "/received", scratch + "/coverage", scratch + "/ck",
+
+
+def test_coverage_stream_on_random_arrivals_equals_batch(spark, scratch):
+    import random
+
+    rng = random.Random(7)
+    locations = [f"Place{i}" for i in range(12)]
+    rows = []
+    for n in range(400):  # made-up rows: repeated dates, NULL doses, some without a continent
+        rows.append(_daily(rng.randint(1, 28), rng.choice(locations), rng.choice([None, 0, 1, 5, 20]),
+                           continent=rng.choice(["Asia", "Asia", "Asia", None]), reported=n))
+    rows.sort(key=lambda r: r[3])  # mostly in date order ...
+    for _ in range(40):  # ... with some rows moved later, arriving late
+        i, j = rng.randrange(len(rows)), rng.randrange(len(rows))
+        rows[i], rows[j] = rows[j], rows[i]
+    batches = [rows[k:k + 80] for k in range(0, len(rows), 80)]
+    _land_batches(spark, batches, scratch + "/in", scratch)
+    keep_coverage_current(spark, scratch + "/in", scratch + "/received", scratch + "/coverage", scratch + "/ck",
                           max_files_per_trigger=1)
-    everything = spark.createDataFrame([r for rows in batches for r in rows], SCHEMAS["daily_metrics"])
+    everything = spark.createDataFrame(rows, SCHEMAS["daily_metrics"])
     assert rows_of(read_coverage(spark, scratch + "/coverage")) == rows_of(X.vaccination_coverage(everything))
-    assert os.path.isdir(scratch + "/coverage/_rebuilt")
 
 
 def test_clean_stream_equals_batch_clean(spark, scratch):
