@@ -10,14 +10,15 @@ small table with one row per location (last date received and total so far,
 A late row (dated on or before the last date received for its location)
 changes the totals of every later row of that location.  Locations are
 hashed into buckets, and a bucket holding a late row is rebuilt from all rows
-received for it; the received rows are stored by bucket, so only those
-buckets are read.  The rebuild is recorded in ``<coverage>/_rebuilt``, and
-readers take each bucket's rows from its latest rebuild onward.
-
-The coverage table and the received rows are partitioned by (bucket, batch
-id) and written with dynamic partition overwrite, and the carried tables are
-written once per batch id, so a replayed batch rewrites the same output.  The
-result never depends on how rows are split into batches.
+received for it (received rows are sorted by bucket within each batch, so
+Parquet row-group statistics let the scan skip other buckets' data).  The
+rebuild is recorded in ``<coverage>/_rebuilt``, and readers take each
+bucket's rows from its latest rebuild onward.
+
+The received rows and the coverage table get one folder per batch id, the
+carried tables too; each is written once per batch id, so a replayed batch
+leaves the output as it was.  The result never depends on how rows are
+split into batches.
 """
 
 from __future__ import annotations
@@ -41,12 +42,6 @@ COVERAGE_OUTPUT = ["continent", "location", "date", "population", "new_vaccinati
 BATCH = "batch_id"
 
 
-def _write_partitions(df: DataFrame, table: str, batch_id: int) -> None:
-    """Replace exactly the (bucket, batch) partitions present in ``df``."""
-    (df.withColumn(BATCH, F.lit(batch_id)).repartition(BUCKET).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET, BATCH).parquet(table))
-
-
 def _rebuilds(spark: SparkSession, coverage: str) -> DataFrame | None:
     """Per bucket, the batch id of its latest rebuild (at most one row per bucket)."""
     root = f"{coverage.rstrip('/')}/_rebuilt"
@@ -65,8 +60,8 @@ def keep_coverage_current(spark: SparkSession, source: str, received: str, cover
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = country_rows(batch).select(*COVERAGE_COLUMNS).withColumn(BUCKET, bucket_of("location"))
-        _write_partitions(rows, received, batch_id)
-        arrived = spark.read.parquet(received).filter(F.col(BATCH) == batch_id).drop(BATCH)
+        append_batch(rows.sortWithinPartitions(BUCKET), received, batch_id)
+        arrived = spark.read.parquet(batch_folder(received, batch_id))
         prev = latest_batch_before(last_root, batch_id)
         carried = None if prev is None else spark.read.parquet(batch_folder(last_root, prev))
         spans = arrived.groupBy(BUCKET, "location").agg(
@@ -102,7 +97,7 @@ def keep_coverage_current(spark: SparkSession, source: str, received: str, cover
         output = parts[0].select(*COVERAGE_OUTPUT)
         for part in parts[1:]:
             output = output.unionByName(part.select(*COVERAGE_OUTPUT))
-        _write_partitions(output.withColumn(BUCKET, bucket_of("location")), coverage, batch_id)
+        append_batch(output.withColumn(BUCKET, bucket_of("location")), coverage, batch_id)
         if late:
             append_batch(spark.createDataFrame([(b, batch_id) for b in late], f"{BUCKET} int, {BATCH} int"),
                          rebuilt_root, batch_id)
