@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from rowcraft.plans.cleaning import clean_property_sales
 from rowcraft.sources import SCHEMAS, read_table_stream
-from rowcraft.sources.sinks import path_exists
+from rowcraft.sources.sinks import append_batch, batch_folder, path_exists
 from rowcraft.streaming.common import BUCKET, bucket_of, overwrite_buckets, run_stream, touched_buckets
 
 
@@ -29,9 +29,8 @@ def keep_sales_clean(spark: SparkSession, source: str, received: str, cleaned: s
     """Merge raw sales arriving in ``source`` into the cleaned table ``cleaned``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrived = f"{received}/batch_id={batch_id}"
-        batch.withColumn(BUCKET, bucket_of("parcel_id")).write.mode("overwrite").parquet(arrived)
-        buckets = touched_buckets(spark.read.parquet(arrived))
+        append_batch(batch.withColumn(BUCKET, bucket_of("parcel_id")), received, batch_id)
+        buckets = touched_buckets(spark.read.parquet(batch_folder(received, batch_id)))
         if not buckets:
             return
         history = (spark.read.schema(_received_schema()).option("recursiveFileLookup", "true")
