@@ -183,6 +183,18 @@ def latest_daily_revision(daily: DataFrame) -> DataFrame:
     return latest.select("_row.*")
 
 
+def revised_vaccination_coverage(daily: DataFrame) -> DataFrame:
+    """Vaccination coverage over the latest revision of each location-day.
+
+    The feed repeats rows and republishes revised counts, and the plain
+    coverage sums every copy and every version.  Here each location-day is
+    first reduced to its most recent version (an aggregate, partial on the
+    map side), then the country rows of those versions are rolled up as in
+    ``vaccination_coverage``: one row per country location-day.
+    """
+    return vaccination_coverage(latest_daily_revision(daily))
+
+
 # --- jobs -----------------------------------------------------------------
 
 def country_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -247,3 +259,7 @@ def distinct_daily_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def latest_daily_revision_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_daily_revision(_daily(spark, base_dir))
+
+
+def revised_vaccination_coverage_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return revised_vaccination_coverage(_daily(spark, base_dir))

@@ -11,7 +11,7 @@ from tests.support import assert_same_rows, data_dir, is_sorted, physical_plan
 JOBS = ["country_rows", "core_series", "fatality_ratio", "daily_infection_rate", "peak_infection_rate",
         "peak_deaths_by_location", "peak_deaths_by_continent", "global_totals", "daily_global_totals",
         "continent_totals", "rolling_vaccinations", "vaccination_coverage", "location_summary",
-        "repeated_daily_rows", "distinct_daily_rows", "latest_daily_revision"]
+        "repeated_daily_rows", "distinct_daily_rows", "latest_daily_revision", "revised_vaccination_coverage"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -80,3 +80,18 @@ def test_exploration_plans_stay_in_the_jvm(spark):
         plan = physical_plan(getattr(X, name + "_job")(spark, base))
         assert "Python" not in plan and "ArrowEval" not in plan, name
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
+
+
+def test_revised_coverage_counts_each_location_day_once(spark):
+    # Made-up feed: day 2 of Alpha is published twice (a copy) and revised once.
+    t = dt.datetime(2021, 3, 1)
+    rows = [("XX", "Europe", "Alpha", dt.date(2021, 1, 1), 100, None, None, None, None, 10, t),
+            ("XX", "Europe", "Alpha", dt.date(2021, 1, 2), 100, None, None, None, None, 5, t),
+            ("XX", "Europe", "Alpha", dt.date(2021, 1, 2), 100, None, None, None, None, 5, t),
+            ("XX", "Europe", "Alpha", dt.date(2021, 1, 2), 100, None, None, None, None, 8,
+             t + dt.timedelta(days=1)),
+            ("XX", "Europe", "Alpha", dt.date(2021, 1, 3), 100, None, None, None, None, None, t)]
+    daily = spark.createDataFrame(rows, SCHEMAS["daily_metrics"])
+    got = sorted((r.date.day, r.rolling_people_vaccinated, r.percentage_people_vaccinated)
+                 for r in X.revised_vaccination_coverage(daily).collect())
+    assert got == [(1, 10, 10.0), (2, 18, 18.0), (3, 18, 18.0)]
