@@ -54,7 +54,8 @@ def keep_coverage_current(spark: SparkSession, source: str, received: str, cover
                           checkpoint: str, max_files_per_trigger: int | None = None,
                           available_now: bool = True):
     """Stream daily rows from the Parquet folder ``source`` into the coverage table
-    ``coverage`` (partitioned by location bucket), keeping received rows in ``received``."""
+    ``coverage`` (one folder per batch, rows tagged with their location bucket),
+    keeping received rows in ``received``."""
     last_root = f"{coverage.rstrip('/')}/_last"
     rebuilt_root = f"{coverage.rstrip('/')}/_rebuilt"
 
