@@ -149,6 +149,39 @@ def test_admission_stream_judges_on_arrival_across_restart(spark, scratch):
     assert sorted(r.audit_id for r in new_audit.collect()) == list(range(m + 1, m + 1 + accepted))
 
 
+def test_admission_stream_verdicts_do_not_depend_on_state_buckets(spark, scratch):
+    requests = read_table(spark, BASE, "assignment_requests")
+    ledger = read_table(spark, BASE, "assignments")
+    audit = read_table(spark, BASE, "assignment_audit")
+    land(requests, ["received_at", "request_id"], scratch + "/in", 2)
+    want = brute_force.admit([r.asDict() for r in requests.collect()], [tuple(r) for r in ledger.collect()],
+                             lambda r: (r["received_at"], r["request_id"]))
+    for buckets in (1, 7):
+        run = f"{scratch}/b{buckets}"
+        stream_admissions(spark, scratch + "/in", ledger, audit, run + "/ledger", run + "/audit",
+                          run + "/state", run + "/ck", max_files_per_trigger=1, state_buckets=buckets)
+        got = {r.request_id: r.accepted for r in read_stream_decisions(spark, run + "/state").collect()}
+        assert got == want
+
+
+def test_admission_stream_restart_keeps_the_first_snapshot(spark, scratch):
+    requests = read_table(spark, BASE, "assignment_requests")
+    ledger = read_table(spark, BASE, "assignments")
+    audit = read_table(spark, BASE, "assignment_audit")
+    rest = land(requests, ["received_at", "request_id"], scratch + "/in", 2, first=1)
+
+    def run(snapshot):
+        stream_admissions(spark, scratch + "/in", snapshot, audit, scratch + "/ledger", scratch + "/audit",
+                          scratch + "/state", scratch + "/ck", max_files_per_trigger=1)
+    run(ledger)
+    rest()
+    run(ledger.limit(0))  # a different snapshot on restart must not change the opening totals
+    got = {r.request_id: r.accepted for r in read_stream_decisions(spark, scratch + "/state").collect()}
+    want = brute_force.admit([r.asDict() for r in requests.collect()], [tuple(r) for r in ledger.collect()],
+                             lambda r: (r["received_at"], r["request_id"]))
+    assert got == want
+
+
 def test_insert_stream_equals_batch(spark, scratch):
     inserts = read_table(spark, BASE, "assignment_inserts")
     ledger = read_table(spark, BASE, "assignments")
