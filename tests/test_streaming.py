@@ -175,7 +175,9 @@ def test_admission_stream_restart_keeps_the_first_snapshot(spark, scratch):
                           scratch + "/state", scratch + "/ck", max_files_per_trigger=1)
     run(ledger)
     rest()
-    run(ledger.limit(0))  # a different snapshot on restart must not change the opening totals
+    # A different snapshot on restart (every project already at the cap) must not change the opening totals.
+    full = requests.select("project_id", F.lit(1).alias("employee_id"), F.lit(100).alias("hours")).distinct()
+    run(full)
     got = {r.request_id: r.accepted for r in read_stream_decisions(spark, scratch + "/state").collect()}
     want = brute_force.admit([r.asDict() for r in requests.collect()], [tuple(r) for r in ledger.collect()],
                              lambda r: (r["received_at"], r["request_id"]))
