@@ -9,7 +9,7 @@ zero divisor gives NULL, never an error or infinity.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowcraft.functions import percent, safe_divide
@@ -195,6 +195,42 @@ def revised_vaccination_coverage(daily: DataFrame) -> DataFrame:
     return vaccination_coverage(latest_daily_revision(daily))
 
 
+REVISED_COUNTS = ["population", "total_cases", "new_cases", "total_deaths", "new_deaths", "new_vaccinations"]
+
+
+def location_revision_drift(daily: DataFrame) -> DataFrame:
+    """Per location, how far the feed's first-published figures can be trusted.
+
+    For each location-day the first-published and the latest version are
+    taken (``min_by`` / ``max_by`` over ``reported_at``, aggregates computed
+    partially on the map side, so a day with many copies is reduced before the
+    shuffle; versions published at the same time are identical copies).  A
+    day is revised when the two differ in any count, NULL equal to NULL.  Per
+    location: days reported, revised days and their share, and the largest
+    change in new cases and in new deaths over the revised days (NULL when
+    none).  Most revised first.
+    """
+    counts = F.struct(*REVISED_COUNTS)
+    days = daily.groupBy("location", "date").agg(F.min_by(counts, "reported_at").alias("_first"),
+                                                 F.max_by(counts, "reported_at").alias("_last"))
+    revised = F.lit(False)
+    for c in REVISED_COUNTS:
+        revised = revised | ~F.col(f"_first.{c}").eqNullSafe(F.col(f"_last.{c}"))
+
+    def change(c: str) -> Column:
+        return F.max(F.when(F.col("_revised"), F.abs(F.col(f"_last.{c}") - F.col(f"_first.{c}"))))
+
+    return (days.withColumn("_revised", revised).groupBy("location")
+            .agg(F.count(F.lit(1)).alias("days"),
+                 F.count(F.when(F.col("_revised"), 1)).alias("revised_days"),
+                 change("new_cases").alias("max_new_cases_change"),
+                 change("new_deaths").alias("max_new_deaths_change"))
+            .select("location", "days", "revised_days",
+                    (F.col("revised_days") / F.col("days")).alias("revised_share"),
+                    "max_new_cases_change", "max_new_deaths_change")
+            .orderBy(F.desc("revised_days"), "location"))
+
+
 # --- jobs -----------------------------------------------------------------
 
 def country_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -263,3 +299,7 @@ def latest_daily_revision_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def revised_vaccination_coverage_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return revised_vaccination_coverage(_daily(spark, base_dir))
+
+
+def location_revision_drift_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return location_revision_drift(_daily(spark, base_dir))

@@ -11,7 +11,8 @@ from tests.support import assert_same_rows, data_dir, is_sorted, physical_plan
 JOBS = ["country_rows", "core_series", "fatality_ratio", "daily_infection_rate", "peak_infection_rate",
         "peak_deaths_by_location", "peak_deaths_by_continent", "global_totals", "daily_global_totals",
         "continent_totals", "rolling_vaccinations", "vaccination_coverage", "location_summary",
-        "repeated_daily_rows", "distinct_daily_rows", "latest_daily_revision", "revised_vaccination_coverage"]
+        "repeated_daily_rows", "distinct_daily_rows", "latest_daily_revision", "revised_vaccination_coverage",
+        "location_revision_drift"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -95,3 +96,20 @@ def test_revised_coverage_counts_each_location_day_once(spark):
     got = sorted((r.date.day, r.rolling_people_vaccinated, r.percentage_people_vaccinated)
                  for r in X.revised_vaccination_coverage(daily).collect())
     assert got == [(1, 10, 10.0), (2, 18, 18.0), (3, 18, 18.0)]
+
+
+def test_revision_drift_compares_first_and_latest_versions(spark):
+    # Made-up feed: Alpha day 1 is copied (not revised), day 2 is revised twice, and day 3 only
+    # changes a NULL death count to 0; Beta has one unrevised day.
+    t = dt.datetime(2021, 3, 1)
+
+    def row(location, day, cases, deaths, hours):
+        return ("XX", "Europe", location, dt.date(2021, 1, day), 100, None, cases, None, deaths, None,
+                t + dt.timedelta(hours=hours))
+    rows = [row("Alpha", 1, 5, 1, 0), row("Alpha", 1, 5, 1, 0),
+            row("Alpha", 2, 10, 2, 0), row("Alpha", 2, 4, 2, 5), row("Alpha", 2, 13, 3, 9),
+            row("Alpha", 3, 7, None, 0), row("Alpha", 3, 7, 0, 1),
+            row("Beta", 1, 1, None, 0)]
+    got = [tuple(r) for r in X.location_revision_drift(spark.createDataFrame(rows, SCHEMAS["daily_metrics"]))
+           .collect()]
+    assert got == [("Alpha", 3, 2, 2 / 3, 3, 1), ("Beta", 1, 0, 0.0, None, None)]
