@@ -192,7 +192,9 @@ def revised_vaccination_coverage(daily: DataFrame) -> DataFrame:
     map side), then the country rows of those versions are rolled up as in
     ``vaccination_coverage``: one row per country location-day.
     """
-    return vaccination_coverage(latest_daily_revision(daily))
+    # Only the coverage columns ride in the latest-version struct, so the scan and the
+    # shuffle carry six columns instead of the whole row.
+    return vaccination_coverage(latest_daily_revision(daily.select(*COVERAGE_COLUMNS, "reported_at")))
 
 
 REVISED_COUNTS = ["population", "total_cases", "new_cases", "total_deaths", "new_deaths", "new_vaccinations"]
