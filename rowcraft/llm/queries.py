@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowcraft.llm import byte_bpe, passages
+from rowcraft.llm import byte_bpe, language_id, language_model, passages, quality
 from rowcraft.sources import table_path
 
 
@@ -20,6 +20,36 @@ def read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, table))
 
 
+def _remainder(by: int) -> Column:
+    """The part of ``by`` equal ones that a document belongs to, by its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % by
+
+
+def text_probability_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """log10 probability of every text by a model of nine tenths of the documents; the rest is held out."""
+    docs = read(spark, base_dir, "documents").select("doc_id", "text")
+    model = language_model.fit_language_model(docs.filter(_remainder(10) != 0))
+    return language_model.score_texts(docs, model).select(
+        "doc_id", (_remainder(10) == 0).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def predicted_languages_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of every text, learnt from two thirds of the labelled documents; the rest is held out."""
+    docs = read(spark, base_dir, "documents")
+    samples = language_id.language_samples(docs.filter(_remainder(3) != 1))
+    return language_id.identify_languages(docs.select("doc_id", "text"), samples).select(
+        "doc_id", (_remainder(3) == 1).alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
+
+
+def quality_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality of every text, learnt from labels of two thirds of the documents; the rest is held out."""
+    docs, known = read(spark, base_dir, "documents").select("doc_id", "text"), read(spark, base_dir, "labels")
+    model = quality.train_quality_model(*quality.labelled_sample(docs, known.filter(_remainder(3) != 1)))
+    return quality.score_quality(docs, model, score_col="score").select(
+        "doc_id", (_remainder(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def token_ids_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token ids of every text and the bytes they decode to, as digests."""
     tokens = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
