@@ -30,7 +30,8 @@ from rowcraft.session import ship_python_code
 
 EDGE_WORDS = 12
 _PLACE_BITS = np.uint64(28)
-_PATHS = "id long, first int, windows int, edge long, path long"
+#: A span of windows travels as one number: its first word, then in so many bits how many windows.
+_COUNT_BITS = 20
 
 
 def _paths(words: Words, window: int, edge_words: int) -> tuple[np.ndarray, ...]:
@@ -57,15 +58,9 @@ def _paths(words: Words, window: int, edge_words: int) -> tuple[np.ndarray, ...]
     return text, first, windows, grams[at], mix(path + (at - start).astype(np.uint64))
 
 
-def repeated_windows(docs: DataFrame, window: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document with repeated windows: ``spans``, the (first word, windows) that repeat.
-
-    A window repeats if its words also start at any other place, in the same
-    document or another.  Ids must be whole numbers; documents with a null id
-    or text, and those under ``window`` words, have none.
-    """
+def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
+    """Per ``id`` of a text with repeated windows, the list of their ``spans``."""
     ship_python_code()
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
     def paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
@@ -75,17 +70,16 @@ def repeated_windows(docs: DataFrame, window: int, id_col: str = "doc_id", text_
                 if len(words.hashes) >= window:
                     text, first, count, edge, path = _paths(words, window, min(EDGE_WORDS, window))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids[start + text]), pa.array(first, pa.int32()), pa.array(count, pa.int32()),
-                         pa.array(edge.view(np.int64)), pa.array(path.view(np.int64))],
-                        names=["id", "first", "windows", "edge", "path"])
+                        [pa.array(ids[start + text]), pa.array(first << _COUNT_BITS | count),
+                         pa.array(edge.view(np.int64)), pa.array((path >> np.uint64(16)).view(np.int64))],
+                        names=["id", "span", "edge", "path"])
 
-    found = texts.filter("id IS NOT NULL AND text IS NOT NULL").mapInArrow(paths, _PATHS)
+    found = texts.filter("id IS NOT NULL AND text IS NOT NULL").mapInArrow(paths, "id long, span long, edge long, path long")
     edges = (found.groupBy("edge").agg(F.count("*").alias("n"), F.min("path").alias("a"), F.max("path").alias("b"))
              .filter("n > 1").select(F.xxhash64("edge").alias("key"), (F.col("a") != F.col("b")).alias("branches")))
-    shared = found.select("id", "first", "windows", F.xxhash64("edge").alias("key")).join(edges, "key").drop("key")
+    shared = found.select("id", "span", F.xxhash64("edge").alias("key")).join(edges, "key").drop("key")
 
-    branches = (shared.filter("branches").groupBy("id")
-                .agg(F.collect_list(F.struct("first", "windows")).alias("spans")))
+    branches = shared.filter("branches").groupBy("id").agg(F.collect_list("span").alias("spans"))
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
@@ -98,25 +92,22 @@ def repeated_windows(docs: DataFrame, window: int, id_col: str = "doc_id", text_
                 text = np.repeat(np.arange(end - start), np.diff(span_bounds[start:end + 1]))
                 text, place = np.repeat(text, count[own]), _ranges(first[own], count[own])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[start + text]), pa.array(place, pa.int32()),
-                     pa.array(grams[bounds[text] + place].view(np.int64))], names=["id", "first", "words"])
+                    [pa.array(ids[start + text]), pa.array(place << _COUNT_BITS | 1),
+                     pa.array(grams[bounds[text] + place].view(np.int64))], names=["id", "span", "words"])
 
     windows = (texts.join(branches, "id", "left").filter("spans IS NOT NULL")
-               .mapInArrow(hashes, "id long, first int, words long"))
+               .mapInArrow(hashes, "id long, span long, words long"))
     again = windows.groupBy("words").count().filter("count > 1").select(F.xxhash64("words").alias("key"))
-    single = windows.select("id", "first", F.xxhash64("words").alias("key")).join(again, "key")
-    return (shared.filter("NOT branches").select("id", "first", "windows")
-            .union(single.select("id", "first", F.lit(1)))
-            .groupBy("id").agg(F.collect_list(F.struct("first", "windows")).alias("spans"))
-            .withColumnRenamed("id", id_col))
+    single = windows.select("id", "span", F.xxhash64("words").alias("key")).join(again, "key")
+    return (shared.filter("NOT branches").select("id", "span").union(single.select("id", "span"))
+            .groupBy("id").agg(F.collect_list("span").alias("spans")))
 
 
 def _spans(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bounds per row, first words and numbers of windows of a column of span lists."""
     sizes = np.array([0 if n is None else n for n in column.value_lengths().to_pylist()], dtype=np.int64)
-    flat = column.flatten()
-    return (np.append(0, np.cumsum(sizes)), flat.field(0).to_numpy().astype(np.int64),
-            flat.field(1).to_numpy().astype(np.int64))
+    flat = column.flatten().to_numpy()
+    return np.append(0, np.cumsum(sizes)), flat >> _COUNT_BITS, flat & (1 << _COUNT_BITS) - 1
 
 
 def _ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -132,10 +123,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
     Returns the id, ``kept_text`` (the other words, one space between them),
     ``n_words`` and ``n_removed``.  Every occurrence of a passage goes, the
     first included; windows are judged on the input.  One row per input row;
-    null and empty texts have no words.
+    null and empty texts have no words.  Ids are whole numbers; texts without an
+    id are neither compared nor cut.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    spans = repeated_windows(docs, window, id_col, text_col).withColumnRenamed(id_col, "id")
+    spans = _repeated_spans(texts, window)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

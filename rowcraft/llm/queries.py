@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowcraft.llm import byte_bpe, language_id, language_model, passages, quality
+from rowcraft.llm import (byte_bpe, decontamination, exact_dedup, language_id, language_model, passages,
+                          quality, sharding)
 from rowcraft.sources import table_path
 
 
@@ -50,6 +51,28 @@ def quality_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", (_remainder(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def exact_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which document stays of each group of equal texts, with every text's digest."""
+    docs = read(spark, base_dir, "documents").select("doc_id", "text")
+    digests = docs.select("doc_id", F.sha2(exact_dedup.single_spaced("text"), 256).alias("text_sha256"))
+    return exact_dedup.exact_duplicates(docs).join(digests, "doc_id")
+
+
+def balanced_shards_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents in 24 shards of nearly equal bytes, equal texts together."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read(spark, base_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.xxhash64(text).alias("text_key"))
+    return sharding.balanced_shards(docs, 24, "doc_id", "text_key", "size").select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_overlaps_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and how much of it."""
+    return decontamination.benchmark_overlaps(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
+
+
 def token_ids_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token ids of every text and the bytes they decode to, as digests."""
     tokens = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
