@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowcraft.llm import (byte_bpe, decontamination, exact_dedup, language_id, language_model, passages,
-                          quality, sharding)
+                          quality, sharding, similar_documents)
 from rowcraft.sources import table_path
 
 
@@ -73,6 +73,11 @@ def benchmark_overlaps_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return decontamination.benchmark_overlaps(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
 
 
+def similar_documents_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents with at least 85 per cent of their four-word shingles in common."""
+    return similar_documents.similar_documents(read(spark, base_dir, "documents"), words=4, percent=85)
+
+
 def token_ids_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token ids of every text and the bytes they decode to, as digests."""
     tokens = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
