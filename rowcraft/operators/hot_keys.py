@@ -43,8 +43,12 @@ CHUNK = "_chunk"
 def order_number(df: DataFrame, column: str) -> Column:
     """A double that increases with ``column`` (timestamp, date or number)."""
     kind = df.schema[column].dataType
-    if isinstance(kind, (T.TimestampNTZType, T.TimestampType)):
-        return F.unix_micros(F.col(column).cast("timestamp")).cast("double")
+    if isinstance(kind, T.TimestampNTZType):  # without the session's time zone, which may skip or repeat an hour
+        days = F.unix_date(F.col(column).cast("date"))
+        return ((days * 24 + F.hour(column)) * 60 + F.minute(column)) * 60e6 + F.expr(
+            f"extract(SECOND FROM `{column}`)").cast("double") * 1e6
+    if isinstance(kind, T.TimestampType):
+        return F.unix_micros(column).cast("double")
     if isinstance(kind, T.DateType):
         return F.unix_date(F.col(column)).cast("double")
     return F.col(column).cast("double")

@@ -69,10 +69,12 @@ def distinct_profile(df: DataFrame, columns: Sequence[str] | None = None,
     one scan and aggregated per column name, so each column gets one
     fixed-size sketch in a narrow, code-generated hash aggregation (a single
     wide aggregate with one sketch per column compiles poorly).  Text keeps
-    distinct numbers distinct, so numbers are still counted by value.
+    distinct numbers distinct, and adding 0.0 makes -0.0 read as 0.0, so
+    numbers are still counted by value.
     """
     cols = list(columns or df.columns)
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+    fractions = {f.name for f in df.schema if f.dataType.typeName() in ("double", "float")}
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), (F.col(c) + 0.0 if c in fractions else F.col(c)).cast("string").alias("value"))
                       for c in cols])
     long = df.select(F.inline(pairs))
     return (long.groupBy("column_name")

@@ -28,7 +28,7 @@ from rowcraft.operators.profiling import distinct_profile, heavy_hitters
 from rowcraft.operators.rewrites import drop_columns
 from rowcraft.operators.windows import BROADCAST_ROW_LIMIT, first_per_group, number_within_group
 from rowcraft.session import cut_lineage, new_run_dir
-from rowcraft.sources import read_table
+from rowcraft.sources import read_table, read_table_with_extras
 
 ID, PARCEL, ADDRESS = "unique_id", "parcel_id", "property_address"
 DEDUP_KEYS = ["parcel_id", "property_address", "sale_price", "sale_date", "legal_reference"]
@@ -176,16 +176,17 @@ def clean_property_sales(sales: DataFrame) -> DataFrame:
     """The full clean as one lazy plan: parse, fill, split, recode, dedup, drop.
 
     Split values longer than 255 characters fail the job instead of being
-    truncated.
+    truncated, also on rows that are then removed as duplicates.  Columns that
+    the clean doesn't know pass through.
     """
     cleaned = (sales.transform(standardize_sale_date)
                .transform(fill_property_address)
                .transform(split_property_address)
                .transform(split_owner_address)
                .transform(recode_sold_as_vacant)
+               .withColumns({c: fail_if_longer(c, MAX_SPLIT_LENGTH, c) for c in SPLIT_COLUMNS})
                .transform(deduplicate_sales))
-    checked = cleaned.withColumns({c: fail_if_longer(c, MAX_SPLIT_LENGTH, c) for c in SPLIT_COLUMNS})
-    dropped = drop_columns(checked, SOURCE_COLUMNS_DROPPED)
+    dropped = drop_columns(cleaned, SOURCE_COLUMNS_DROPPED)
     kept = [c for c in dropped.columns if c not in SPLIT_COLUMNS and c != "sale_date_converted"]
     return dropped.select(*kept, "sale_date_converted", *SPLIT_COLUMNS)
 
@@ -293,7 +294,7 @@ def remaining_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def clean_property_sales_job(spark: SparkSession, base_dir: str) -> DataFrame:
     target = new_run_dir(spark, "clean_property_sales") + "/property_sales_clean"
-    return write_clean_property_sales(_sales(spark, base_dir), target)
+    return write_clean_property_sales(read_table_with_extras(spark, base_dir, "property_sales"), target)
 
 
 def sales_price_outliers_job(spark: SparkSession, base_dir: str) -> DataFrame:

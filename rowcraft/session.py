@@ -21,12 +21,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     Reads ``spark.checkpoint.dir``.  If the session has none, uses
     ``<spark.sql.warehouse.dir>/_checkpoints`` and sets it as the
-    SparkContext checkpoint directory.
+    SparkContext checkpoint directory; only in local mode, since on a cluster
+    that folder may be on one machine's disk.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         base = warehouse.rstrip("/") + "/_checkpoints"
         spark.sparkContext.setCheckpointDir(base)

@@ -5,27 +5,28 @@ Tables are folders of Parquet files.  An append goes into its own
 semantics on that sub-folder only, so re-running a batch after a failure
 replaces that batch's partial output instead of adding rows twice.  Readers
 use ``read_appendable``, which reads the table folder recursively.
+
+Whether a file exists is asked of the Hadoop file system that Spark itself
+uses for the path, so any store that Spark can write to will do.
 """
 
 from __future__ import annotations
 
-from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def _filesystem(path: str) -> tuple[pafs.FileSystem, str]:
-    if path.startswith("file:"):
-        path = "/" + path[len("file:"):].lstrip("/")
-    if "://" in path:
-        return pafs.FileSystem.from_uri(path)
-    return pafs.LocalFileSystem(), path
+def _filesystem(path: str):
+    """Spark's own file system for ``path``, and the path as it takes it."""
+    context = SparkSession.builder.getOrCreate().sparkContext
+    hadoop_path = context._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()), hadoop_path
 
 
 def path_exists(path: str) -> bool:
-    """Whether a file or folder exists (local, HDFS or object-store paths)."""
-    filesystem, local = _filesystem(path)
-    return filesystem.get_file_info(local).type != pafs.FileType.NotFound
+    """Whether a file or folder exists, in whichever store Spark uses for the path."""
+    filesystem, hadoop_path = _filesystem(path)
+    return filesystem.exists(hadoop_path)
 
 
 def is_committed(table: str) -> bool:
@@ -52,9 +53,10 @@ def latest_batch_before(table: str, batch_id: int) -> int | None:
     """
     if batch_id > 0 and is_committed(batch_folder(table, batch_id - 1)):
         return batch_id - 1
-    filesystem, local = _filesystem(table)
-    found = [info.base_name for info in filesystem.get_file_info(pafs.FileSelector(local, allow_not_found=True))
-             if info.type == pafs.FileType.Directory and info.base_name.startswith("batch_id=")]
+    filesystem, hadoop_path = _filesystem(table)
+    entries = filesystem.listStatus(hadoop_path) if filesystem.exists(hadoop_path) else []
+    found = [e.getPath().getName() for e in entries
+             if e.isDirectory() and e.getPath().getName().startswith("batch_id=")]
     for b in sorted((int(name[len("batch_id="):]) for name in found), reverse=True):
         if b < batch_id and is_committed(batch_folder(table, b)):
             return b
@@ -73,6 +75,15 @@ def append_batch(df: DataFrame, table: str, batch_id: str | int) -> None:
         df.write.mode("overwrite").parquet(folder)
 
 
+def start_from(stored: DataFrame, table: str) -> None:
+    """Give ``table`` the rows stored so far, once, before batches are appended to it.
+
+    A table that was started before keeps its rows, so a later run can append
+    to the output of an earlier one.
+    """
+    append_batch(stored, table, "stored")
+
+
 def read_appendable(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """Read a table folder including its batch sub-folders; empty if it does not exist."""
     if not path_exists(table):

@@ -8,6 +8,7 @@ result; Parquet still prunes to the columns a plan uses.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S, _L, _I, _D = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType()
@@ -49,15 +50,6 @@ ASSIGNMENT_INSERTS = _schema(
     ("employee_id", _I), ("hours", _I),
 )
 
-COVERAGE_STAGE = T.StructType([
-    T.StructField("continent", T.StringType(), True),
-    T.StructField("location", T.StringType(), True),
-    T.StructField("date", _TS, True),
-    T.StructField("population", T.DecimalType(10, 0), True),
-    T.StructField("new_vaccinations", T.DecimalType(10, 0), True),
-    T.StructField("rolling_people_vaccinated", T.DecimalType(10, 0), True),
-])
-
 SCHEMAS: dict[str, T.StructType] = {
     "daily_metrics": DAILY_METRICS,
     "property_sales": PROPERTY_SALES,
@@ -65,7 +57,6 @@ SCHEMAS: dict[str, T.StructType] = {
     "assignment_audit": ASSIGNMENT_AUDIT,
     "assignment_requests": ASSIGNMENT_REQUESTS,
     "assignment_inserts": ASSIGNMENT_INSERTS,
-    "coverage_stage": COVERAGE_STAGE,
 }
 
 
@@ -75,8 +66,22 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``base_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    """Read table ``name`` from ``base_dir`` with its declared schema, appended batches included."""
+    return (spark.read.schema(SCHEMAS[name]).option("recursiveFileLookup", "true")
+            .parquet(table_path(base_dir, name)))
+
+
+def read_table_with_extras(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read table ``name`` with all its columns: declared ones by their type, others as they are.
+
+    Columns keep the order that they have in the files; declared ones that the
+    files lack come last, as NULL.
+    """
+    found = spark.read.option("recursiveFileLookup", "true").parquet(table_path(base_dir, name))
+    declared = {f.name: f.dataType for f in SCHEMAS[name]}
+    columns = [F.col(c).cast(declared[c]).alias(c) if c in declared else F.col(f"`{c}`") for c in found.columns]
+    missing = [F.lit(None).cast(t).alias(c) for c, t in declared.items() if c not in found.columns]
+    return found.select(*columns, *missing)
 
 
 def read_table_stream(spark: SparkSession, path: str, name: str,

@@ -40,16 +40,16 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from rowcraft.functions import whole_seconds
 from rowcraft.operators.admission import DEFAULT_CAP, REJECTION_MESSAGE, opening_totals
 from rowcraft.operators.sequence import assign_sequence_ids
-from rowcraft.plans.ingest import LEDGER_COLUMNS, REQUEST_COLUMNS, last_audit_id
+from rowcraft.plans.ingest import AUDIT_COLUMNS, LEDGER_COLUMNS, REQUEST_COLUMNS, last_audit_id
 from rowcraft.session import ship_python_code
 from rowcraft.sources import SCHEMAS, read_table_stream
 from rowcraft.sources.sinks import (
     append_batch,
     batch_folder,
-    create_typed_table,
     is_committed,
     latest_batch_before,
     path_exists,
+    start_from,
 )
 from rowcraft.streaming.common import bucket_of, run_stream
 
@@ -142,8 +142,8 @@ def stream_admissions(spark: SparkSession, source: str, ledger_snapshot: DataFra
     decisions_root = f"{state_dir.rstrip('/')}/decisions"
     audited_root = f"{state_dir.rstrip('/')}/audited"
     ends_root = f"{state_dir.rstrip('/')}/ends"
-    create_typed_table(spark, ledger_target, SCHEMAS["assignments"])
-    create_typed_table(spark, audit_target, SCHEMAS["assignment_audit"])
+    start_from(ledger_snapshot.select(*LEDGER_COLUMNS), ledger_target)
+    start_from(audit.select(*AUDIT_COLUMNS), audit_target)
     base_audit_id = last_audit_id(audit)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

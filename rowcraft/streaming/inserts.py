@@ -22,14 +22,14 @@ from rowcraft.functions import whole_seconds
 from rowcraft.operators.admission import DEFAULT_CAP, REJECTION_MESSAGE, opening_totals
 from rowcraft.operators.sequence import assign_sequence_ids
 from rowcraft.operators.statements import decide_statements
-from rowcraft.plans.ingest import LEDGER_COLUMNS, last_audit_id
-from rowcraft.sources import SCHEMAS, read_table_stream
+from rowcraft.plans.ingest import AUDIT_COLUMNS, LEDGER_COLUMNS, last_audit_id
+from rowcraft.sources import read_table_stream
 from rowcraft.sources.sinks import (
     append_batch,
     batch_folder,
-    create_typed_table,
     is_committed,
     latest_batch_before,
+    start_from,
 )
 from rowcraft.streaming.common import run_stream
 
@@ -42,8 +42,8 @@ def stream_statements(spark: SparkSession, source: str, ledger_snapshot: DataFra
                       max_files_per_trigger: int | None = None, available_now: bool = True):
     """Run the guarded insert over statement files arriving in ``source``."""
     root = state_dir.rstrip("/")
-    create_typed_table(spark, ledger_target, SCHEMAS["assignments"])
-    create_typed_table(spark, audit_target, SCHEMAS["assignment_audit"])
+    start_from(ledger_snapshot.select(*LEDGER_COLUMNS), ledger_target)
+    start_from(audit.select(*AUDIT_COLUMNS), audit_target)
     base_audit_id = last_audit_id(audit)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -169,3 +169,18 @@ def test_price_outlier_medians_within_the_sketch_rank_bound(spark):
         target = math.ceil(0.5 * n)
         slack = n / C.QUANTILE_ACCURACY + 1
         assert lowest - slack <= target <= highest + slack, (group, n, median)
+
+
+def test_clean_keeps_unknown_columns(spark, scratch):
+    sales = read_table(spark, data_dir("sf0.001"), "property_sales").withColumn("clerk", F.lit("invented for this test"))
+    sales.write.parquet(scratch + "/property_sales.parquet")
+    cleaned = C.clean_property_sales_job(spark, scratch)
+    assert "clerk" in cleaned.columns
+    assert cleaned.filter("clerk IS NULL").isEmpty()
+
+
+def test_clean_fails_on_long_values_of_removed_rows(spark):
+    row = read_table(spark, data_dir("sf0.001"), "property_sales").limit(1)
+    later = row.withColumn("unique_id", F.col("unique_id") + 1).withColumn("owner_address", F.lit("x" * 300 + ", A, B"))
+    with pytest.raises(Exception, match="255"):
+        C.clean_property_sales(row.union(later)).collect()

@@ -143,10 +143,11 @@ def test_admission_stream_judges_on_arrival_across_restart(spark, scratch):
                              lambda r: (r["received_at"], r["request_id"]))
     assert got == want
     accepted = sum(want.values())
-    assert read_appendable(spark, scratch + "/ledger", SCHEMAS["assignments"]).count() == accepted
+    assert read_appendable(spark, scratch + "/ledger", SCHEMAS["assignments"]).count() == ledger.count() + accepted
     new_audit = read_appendable(spark, scratch + "/audit", SCHEMAS["assignment_audit"])
     m = audit.agg(F.max("audit_id")).first()[0]
-    assert sorted(r.audit_id for r in new_audit.collect()) == list(range(m + 1, m + 1 + accepted))
+    assert new_audit.count() == audit.count() + accepted
+    assert sorted(r.audit_id for r in new_audit.collect() if r.audit_id > m) == list(range(m + 1, m + 1 + accepted))
 
 
 def test_admission_stream_verdicts_do_not_depend_on_state_buckets(spark, scratch):
