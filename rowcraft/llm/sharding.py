@@ -32,7 +32,7 @@ def balanced_shards(records: DataFrame, shards: int, id_col: str, key_col: str,
     ``key_col`` must hold longs.  Null keys sort first and null sizes weigh
     nothing.  Records that share an id get different slots.
     """
-    lowest = -(1 << 63)
+    lowest, records = -(1 << 63), records.drop("shard", "slot")
     records = stored(records.withColumns({
         "_key": F.coalesce(key_col, F.lit(lowest)), "_size": F.coalesce(F.col(size_col).cast("long"), F.lit(0)),
         "_part": F.shiftrightunsigned(F.xxhash64(id_col, key_col), 1)}), "sharding")
