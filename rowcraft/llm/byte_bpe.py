@@ -33,8 +33,8 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}
 #: Unicode white space before a space: there, a space may not start a pre-token.
 _RUNS = [c + " " for c in "\t\n\v\f\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))]
 #: Encoded chunks that a Python worker remembers before it starts afresh.
-REMEMBERED = 600_000
-TEXT_SLICE = 8 << 20
+REMEMBERED = 300_000
+TEXT_SLICE = 4 << 20
 _NONE = np.int64(1 << 40)
 
 
