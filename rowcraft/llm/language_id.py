@@ -110,12 +110,16 @@ def _count_phrases(steps: tuple[np.ndarray, np.ndarray, np.ndarray], data: np.nd
 
 def language_samples(docs: DataFrame, lang_col: str = "lang", text_col: str = "text",
                      id_col: str = "doc_id") -> dict[str, bytes]:
-    """About ``SAMPLE_BYTES`` of lower-cased labelled text per language, from whole texts drawn by a hash of the id."""
+    """About ``SAMPLE_BYTES`` of lower-cased labelled text per language, from whole texts drawn by a hash of the id.
+
+    The rates are broadcast: they have one row per language, far less than the
+    automata that every worker holds.
+    """
     labelled = docs.filter(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
     rates = labelled.groupBy(F.col(lang_col).alias("lang")).agg((F.lit(2.0 * SAMPLE_TEXTS) / F.count("*")).alias("rate"))
     draw = F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) / float(1 << 30)
     texts = (labelled.select(F.col(lang_col).alias("lang"), draw.alias("draw"), F.lower(text_col).alias("text"))
-             .join(rates, "lang").filter("draw < rate").select("lang", "draw", "text").toArrow().to_pylist())
+             .join(F.broadcast(rates), "lang").filter("draw < rate").select("lang", "draw", "text").toArrow().to_pylist())
     samples: dict[str, bytes] = {}
     for row in sorted(texts, key=lambda r: (r["draw"], r["text"])):
         text, sample = row["text"].encode(), samples.get(row["lang"], b"")
