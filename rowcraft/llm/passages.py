@@ -95,7 +95,8 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
                     [pa.array(ids[start + text]), pa.array(place << _COUNT_BITS | 1),
                      pa.array(grams[bounds[text] + place].view(np.int64))], names=["id", "span", "words"])
 
-    windows = (texts.join(branches, "id", "left").filter("spans IS NOT NULL")
+    # No filter here: texts are dealt out by id just as for the final cut, so Spark writes that shuffle once.
+    windows = (texts.join(branches, "id", "left").withColumn("text", F.when(F.col("spans").isNotNull(), F.col("text")))
                .mapInArrow(hashes, "id long, span long, words long"))
     again = windows.groupBy("words").count().filter("count > 1").select(F.xxhash64("words").alias("key"))
     single = windows.select("id", "span", F.xxhash64("words").alias("key")).join(again, "key")
