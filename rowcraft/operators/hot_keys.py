@@ -1,8 +1,9 @@
 """Exact parallel admission for keys too large for one task.
 
 Admission is a sequential scan per key, so a key holding a large share of all
-requests would be one long task.  Such a key is cut into chunks by ranges of
-its first order column, and each chunk is handled in parallel:
+requests would be one long task.  The rows of such keys are range-partitioned
+by key and full order; each partition holds about as many rows as the next,
+however times or ids are spread, and is one chunk, handled in parallel:
 
 1. Per chunk, the running sum of all its amounts gives a provable range for
    the total at the chunk's start.  The total never exceeds
@@ -39,61 +40,54 @@ CHUNK_ROWS = 2_000_000
 MAX_ENTRY_RANGE = 8192
 CHUNK = "_chunk"
 
+# Largest number of rows we are willing to broadcast.
+BROADCAST_ROW_LIMIT = 2_000_000
 
-def order_number(df: DataFrame, column: str) -> Column:
-    """A double that increases with ``column`` (timestamp, date or number)."""
-    kind = df.schema[column].dataType
-    if isinstance(kind, T.TimestampNTZType):  # without the session's time zone, which may skip or repeat an hour
-        days = F.unix_date(F.col(column).cast("date"))
-        return ((days * 24 + F.hour(column)) * 60 + F.minute(column)) * 60e6 + F.expr(
-            f"extract(SECOND FROM `{column}`)").cast("double") * 1e6
-    if isinstance(kind, T.TimestampType):
-        return F.unix_micros(column).cast("double")
-    if isinstance(kind, T.DateType):
-        return F.unix_date(F.col(column)).cast("double")
-    return F.col(column).cast("double")
+
+def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Materialize ``df`` and mark it for broadcasting if it has at most ``row_limit`` rows."""
+    df = cut_lineage(df)
+    return F.broadcast(df) if df.count() <= row_limit else df
 
 
 def _keys(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def hot_keys(df: DataFrame, key: str | Sequence[str], order_col: str, chunk_rows: int,
+def hot_keys(df: DataFrame, key: str | Sequence[str], chunk_rows: int,
              amount: str | None = None) -> DataFrame | None:
-    """Keys with more than ``chunk_rows`` rows, with their order range and chunk count.
+    """Keys with more than ``chunk_rows`` rows, with their row count ``_n``.
 
     One row per hot key, so the table has at most total_rows / chunk_rows
     rows; None when there is no hot key.  NULL key values count as a key.
     """
-    x = order_number(df, order_col)
-    aggs = [F.count(F.lit(1)).alias("_n"), F.min(x).alias("_xlo"), F.max(x).alias("_xhi")]
+    aggs = [F.count(F.lit(1)).alias("_n")]
     if amount is not None:
         aggs.append(F.max(amount).cast("long").alias("_hmax"))
-    hot = (df.groupBy(*_keys(key)).agg(*aggs).filter(F.col("_n") > F.lit(chunk_rows))
-           .withColumn("_chunks", F.ceil(F.col("_n") / F.lit(chunk_rows)).cast("int")))
-    if hot.isEmpty():
-        return None
-    return cut_lineage(hot)
+    hot = cut_lineage(df.groupBy(*_keys(key)).agg(*aggs).filter(F.col("_n") > F.lit(chunk_rows)))
+    return None if hot.isEmpty() else hot
 
 
 def assign_chunks(df: DataFrame, hot: DataFrame | None, key: str | Sequence[str],
-                  order_col: str) -> DataFrame:
-    """Add ``_chunk`` (0 for ordinary keys, the order-range chunk for hot keys)
-    and ``_hot`` (whether the row's key is hot)."""
+                  order_by: Sequence[str], chunk_rows: int) -> DataFrame:
+    """Add ``_chunk`` and ``_hot`` (whether the row's key is hot).
+
+    Hot keys' rows are range-partitioned by key and ``order_by`` (a total
+    order) into parts of about ``chunk_rows``, and stored so that a retried
+    task finds them in the same part; a row's part is its chunk.  The chunks of
+    a key rise with its order.  Rows of ordinary keys stay where they are, in
+    chunk 0.
+    """
     if hot is None:
         return df.withColumn(CHUNK, F.lit(0)).withColumn("_hot", F.lit(False))
     keys = _keys(key)
-    x = order_number(df, order_col)
-    # One row per hot key: at most rows / chunk_rows rows, so broadcasting it is bounded.
-    ranges = F.broadcast(hot.select(*[F.col(k).alias(f"_h_{i}") for i, k in enumerate(keys)],
-                                    "_xlo", "_xhi", "_chunks"))
-    cond = [df[k].eqNullSafe(ranges[f"_h_{i}"]) for i, k in enumerate(keys)]
-    width = (F.col("_xhi") - F.col("_xlo") + F.lit(1.0)) / F.col("_chunks")
-    chunk = F.least(F.floor((x - F.col("_xlo")) / width), F.col("_chunks") - 1)
-    return (df.join(ranges, cond, "left")
-            .withColumn(CHUNK, F.coalesce(chunk.cast("int"), F.lit(0)))
-            .withColumn("_hot", F.col("_chunks").isNotNull())
-            .drop(*[f"_h_{i}" for i in range(len(keys))], "_xlo", "_xhi", "_chunks"))
+    names = broadcast_if_small(hot.select(*[F.col(k).alias(f"_h_{i}") for i, k in enumerate(keys)]))
+    cond = [df[k].eqNullSafe(names[f"_h_{i}"]) for i, k in enumerate(keys)]
+    parts = -(-hot.agg(F.sum("_n")).first()[0] // chunk_rows)
+    cut = (df.join(names, cond, "left_semi").repartitionByRange(parts, *keys, *order_by)
+           .withColumn(CHUNK, F.spark_partition_id()).withColumn("_hot", F.lit(True)))
+    rest = df.join(names, cond, "left_anti").withColumn(CHUNK, F.lit(0)).withColumn("_hot", F.lit(False))
+    return rest.unionByName(cut_lineage(cut))
 
 
 def chunk_offsets(chunked: DataFrame, key: str | Sequence[str], value: Column) -> DataFrame:
@@ -113,11 +107,11 @@ def with_chunk_offsets(chunked: DataFrame, key: str | Sequence[str], value: Colu
     """Add ``_offset`` (see ``chunk_offsets``) to every row; 0 outside hot keys."""
     keys = _keys(key)
     offsets = chunk_offsets(chunked, keys, value)
-    offsets = offsets.select(*[F.col(k).alias(f"_o_{i}") for i, k in enumerate(keys)],
-                             F.col(CHUNK).alias("_o_chunk"), "_offset")
+    offsets = broadcast_if_small(offsets.select(*[F.col(k).alias(f"_o_{i}") for i, k in enumerate(keys)],
+                             F.col(CHUNK).alias("_o_chunk"), "_offset"))
     cond = [chunked[k].eqNullSafe(offsets[f"_o_{i}"]) for i, k in enumerate(keys)]
     cond.append(chunked[CHUNK] == offsets["_o_chunk"])
-    return (chunked.join(F.broadcast(offsets), cond, "left")
+    return (chunked.join(offsets, cond, "left")
             .withColumn("_offset", F.coalesce(F.col("_offset"), F.lit(0)))
             .drop(*[f"_o_{i}" for i in range(len(keys))], "_o_chunk"))
 
@@ -211,10 +205,10 @@ def chunk_entries(known: DataFrame, opening: DataFrame, key: str, amount: str,
     """
     add = add or amount
     if hot is True:
-        hot = hot_keys(known, key, order_by[0], chunk_rows, amount)
+        hot = hot_keys(known, key, chunk_rows, amount)
     if hot is None:
         return known.withColumn(CHUNK, F.lit(0)), None
-    chunked = assign_chunks(known, hot, key, order_by[0])
+    chunked = assign_chunks(known, hot, key, order_by, chunk_rows)
     hot_rows = chunked.filter(F.col("_hot"))
     chunked = chunked.drop("_hot")
     ranges = cut_lineage(entry_ranges(hot_rows, hot, opening, key, add, order_by, cap, gate))

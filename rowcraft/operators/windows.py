@@ -13,12 +13,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowcraft.operators.hot_keys import CHUNK, CHUNK_ROWS, assign_chunks, hot_keys, with_chunk_offsets
-from rowcraft.session import cut_lineage
-
-# Largest number of per-key step rows we are willing to broadcast.  Above it the
-# step table is joined back with a shuffle join instead.
-BROADCAST_ROW_LIMIT = 2_000_000
+from rowcraft.operators.hot_keys import (
+    BROADCAST_ROW_LIMIT,
+    CHUNK,
+    CHUNK_ROWS,
+    assign_chunks,
+    broadcast_if_small,
+    hot_keys,
+    with_chunk_offsets,
+)
 
 
 def running_total(df: DataFrame, value: str, partition_by: Sequence[str],
@@ -46,9 +49,7 @@ def running_total(df: DataFrame, value: str, partition_by: Sequence[str],
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     totals = steps.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
                           F.sum("_step").over(frame).alias(out))
-    totals = cut_lineage(totals)
-    if totals.count() <= broadcast_row_limit:
-        totals = F.broadcast(totals)
+    totals = broadcast_if_small(totals, broadcast_row_limit)
     cond = [df[k].eqNullSafe(totals[f"_k_{k}"]) for k in keys]
     return df.join(totals, cond, "inner").select(*[df[c] for c in df.columns], totals[out])
 
@@ -70,18 +71,18 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order_by: Sequence[str])
 def number_within_group(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
                         out: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Add ``out`` = 1, 2, ... within each group of equal ``keys`` (NULLs grouping
-    together) by ``order_by`` (its first column a number, date or timestamp).
+    together) by ``order_by``, a total order.
 
-    Groups with more than ``chunk_rows`` rows are cut into ranges of the first
-    order column; each range is numbered in its own window partition and
+    Groups with more than ``chunk_rows`` rows are cut into ranges of about
+    that many rows; each range is numbered in its own window partition and
     shifted by the row count of the group's earlier ranges, so no group is
     ever numbered by a single task.
     """
-    hot = hot_keys(df, keys, order_by[0], chunk_rows)
+    hot = hot_keys(df, keys, chunk_rows)
     if hot is None:
         w = Window.partitionBy(*keys).orderBy(*order_by)
         return df.withColumn(out, F.row_number().over(w).cast("long"))
-    chunked = with_chunk_offsets(assign_chunks(df, hot, keys, order_by[0]), keys, F.lit(1))
+    chunked = with_chunk_offsets(assign_chunks(df, hot, keys, order_by, chunk_rows), keys, F.lit(1))
     w = Window.partitionBy(*keys, CHUNK).orderBy(*order_by)
     return (chunked.withColumn(out, (F.row_number().over(w) + F.col("_offset")).cast("long"))
             .drop(CHUNK, "_hot", "_offset"))
