@@ -33,7 +33,7 @@ from rowcraft.session import ship_python_code
 TILE = 400
 KEPT_PARTS = 40
 #: Times that a set is cut into parts, by its size.
-_CUTS = ((24, 8), (200, 3))
+_CUTS = ((7, 16), (24, 8), (44, 4), (200, 3))
 _BITMAP_BITS = 4096
 
 
@@ -50,7 +50,10 @@ def shingle_sets(words: Words, size: int) -> Iterator[np.ndarray]:
 
 def _bands(percent: int) -> np.ndarray:
     """Upper sizes of bands so wide that similar sets are in the same or neighbouring ones."""
-    return np.ceil((100 / percent) ** np.arange(1, 200)).astype(np.float64)
+    bounds = [1]
+    while percent < 100 and bounds[-1] < 1 << 40:  # a set is similar to none of more than 100 / percent times its size
+        bounds.append(max(bounds[-1] + 1, bounds[-1] * 100 // percent))
+    return np.array(bounds, dtype=np.float64)
 
 
 def _part_keys(shingles: np.ndarray, percent: int, bands: np.ndarray) -> np.ndarray:

@@ -101,6 +101,17 @@ def test_similar_documents_equal_all_pairs(docs, empty, monkeypatch, tile):
         assert similar_documents.similar_documents(empty).count() == 0
 
 
+@pytest.mark.parametrize("percent", [80, 85, 90])
+def test_similar_sets_of_neighbouring_sizes_meet(percent):
+    bands, made = similar_documents._bands(percent), np.random.default_rng(percent)
+    for size in range(2, 40):
+        fewer = -(-size * percent // 100)
+        for _ in range(50):
+            shingles = made.integers(0, 1 << 63, size, dtype=np.uint64)
+            one, other = (similar_documents._part_keys(np.sort(s), percent, bands) for s in (shingles, shingles[:fewer]))
+            assert fewer == size or np.intersect1d(one, other).size, (fewer, size)
+
+
 def test_components_of_a_path_and_a_loop(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(30)] + [(50, 51), (51, 50), (60, 60)], "a long, b long")
     got = {r.id: r.component for r in components.connected_components(edges).collect()}
