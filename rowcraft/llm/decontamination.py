@@ -1,9 +1,9 @@
 """Finding benchmark items in documents, words replaced included.
 
 Spaced seeds hash a few words at fixed places of a short window and ignore the
-others, so a replaced word spoils only the seeds that use it.  Documents take
-seeds at every ``STRIDE``-th word, items at all.  Where seeds meet, the whole
-item is laid against the document at that offset and equal words are counted.
+others, so a replaced word spoils only the seeds that use it.  Documents and
+items take seeds at every word.  Where seeds meet, the whole item is laid
+against the document at that offset and equal words are counted.
 
 Documents are never shuffled: the items' seeds are broadcast, in blocks of at
 most ``BLOCK_SEEDS`` if there are more.
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 #: Places of the words that each seed uses, within a window of eight.
 SEEDS = ((0, 1, 2, 4, 7), (0, 1, 3, 6, 7), (0, 2, 3, 5, 7))
 SPAN = 8
-STRIDE = 4
 BLOCK_SEEDS = 400_000
 
 
@@ -28,9 +27,9 @@ def _word_hashes(text: str) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _seeds(words: str, stride: int) -> Column:
-    """(place, seed) at every ``stride``-th word of a column of word hashes that is long enough."""
-    starts = F.when(F.size(words) >= SPAN, F.sequence(F.lit(0), F.size(words) - SPAN, F.lit(stride)))
+def _seeds(words: str) -> Column:
+    """(place, seed) at every word of a column of word hashes that is long enough."""
+    starts = F.when(F.size(words) >= SPAN, F.sequence(F.lit(0), F.size(words) - SPAN))
     return F.explode(F.flatten(F.transform(starts, lambda i: F.array(*[
         F.struct(i.alias("place"), F.xxhash64(F.lit(n), *[F.get(words, i + p) for p in seed]).alias("seed"))
         for n, seed in enumerate(SEEDS)]))))
@@ -47,14 +46,14 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     eight words, null ones included, match nothing.  Repeated rows give one pair.
     """
     items = items.select(F.col(item_col).alias("item"), _word_hashes(item_text_col).alias("item_hashes"))
-    seeds = items.select("item", _seeds("item_hashes", 1).alias("at")).select("item", "at.*")
+    seeds = items.select("item", _seeds("item_hashes").alias("at")).select("item", "at.*")
     blocks = -(-seeds.count() // BLOCK_SEEDS) or 1
     words = docs.select(F.col(id_col).alias("id"), _word_hashes(text_col).alias("hashes"))
     found = []
     for block in range(blocks):
         own = F.pmod(F.xxhash64("item"), F.lit(blocks)) == block
         seed_block = seeds.filter(own).select("item", "seed", F.col("place").alias("item_place"))
-        met = (words.withColumn("at", _seeds("hashes", STRIDE)).withColumn("seed", F.col("at.seed"))
+        met = (words.withColumn("at", _seeds("hashes")).withColumn("seed", F.col("at.seed"))
                .join(F.broadcast(seed_block), "seed")
                .withColumn("offset", F.col("at.place") - F.col("item_place"))
                .join(F.broadcast(items.filter(own)), "item"))

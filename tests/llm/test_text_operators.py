@@ -158,6 +158,14 @@ def test_benchmark_overlaps_tolerate_replaced_words(spark, docs, empty):
     assert decontamination.benchmark_overlaps(docs, items.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_at_any_place(spark):
+    items = spark.createDataFrame([(n, invented(90 + n, n)) for n in (8, 9, 10)], "item_id long, text string")
+    held = spark.createDataFrame([(before, " ".join([invented(80, before), *(invented(90 + n, n) for n in (8, 9, 10))]), "", "")
+                                  for before in range(4)], SCHEMA)
+    got = decontamination.benchmark_overlaps(held, items).collect()
+    assert {(r.doc_id, r.item_id, r.matched_words) for r in got} == {(d, n, n) for d in range(4) for n in (8, 9, 10)}
+
+
 def test_token_ids_equal_tiktoken_and_decode(docs, empty):
     tiktoken = pytest.importorskip("tiktoken")
     tokens = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
