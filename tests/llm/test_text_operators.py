@@ -197,6 +197,13 @@ def test_text_probabilities_add_up(docs, empty):
     assert by_id(untrained)[24].score == pytest.approx(-4 * np.log10(256))  # "one" and its end
 
 
+def test_the_sixth_byte_before_counts(spark):
+    rows = [(i, text, "", "") for i, text in enumerate(["a12345x", "b12345y"] * 100 + ["a12345y"])]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    got = by_id(language_model.score_texts(docs, language_model.fit_language_model(docs.filter("doc_id < 200"))))
+    assert got[0].score > got[200].score + 1
+
+
 def test_languages_are_told_apart(spark, empty):
     first, second = VOCABULARY[::2], ["zu", "wyk", "gorp", "ufti", "ebb", "quoz"]
     make = lambda words, seed: " ".join(random.Random(seed).choices(words, k=50))
