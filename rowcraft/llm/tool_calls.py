@@ -27,10 +27,11 @@ def _depths(calls: DataFrame) -> DataFrame:
     One round for each step of the longest chain; calls in a cycle, and those
     that use them, never settle.
     """
-    known = calls.select("conv_id", F.col("call_id").alias("used"))
-    uses = calls.select("conv_id", "call_id", F.explode(F.array_distinct("uses")).alias("used")).join(known, ["conv_id", "used"])
+    ids = calls.select("conv_id", "call_id").distinct()
+    known = ids.withColumnRenamed("call_id", "used")
+    uses = calls.select("conv_id", "call_id", F.explode("uses").alias("used")).distinct().join(known, ["conv_id", "used"])
     waiting = stored(uses, "tool_calls")
-    settled = calls.select("conv_id", "call_id").join(waiting, ["conv_id", "call_id"], "left_anti").withColumn("depth", F.lit(0))
+    settled = ids.join(waiting, ["conv_id", "call_id"], "left_anti").withColumn("depth", F.lit(0))
     depth, found = 0, settled
     while not waiting.isEmpty():
         depth += 1
@@ -71,7 +72,7 @@ def _problems(tool: Column, parameters: Column, arguments: Column) -> Column:
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
-    """One row per call: ``conv_id``, ``depth``, ``turn``, ``call_id``, ``problems`` and ``record``.
+    """One row per different call: ``conv_id``, ``depth``, ``turn``, ``call_id``, ``problems`` and ``record``.
 
     ``calls`` has ``conv_id``, ``turn``, ``call_id``, ``name``, ``arguments``
     (JSON) and ``uses`` (ids of calls whose results it needs; unknown ones are
@@ -80,21 +81,24 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     a conversation by ``depth``, ``turn`` and ``call_id`` puts every call after
     those it uses.  ``depth`` is null for calls in a cycle or without ids.
 
-    Of repeated calls, results or tools the least by value counts, so each id
-    has one row.  Calls without a result keep a null one.  Arguments that
+    Fully equal calls count once.  Different calls that share an id, and calls
+    without one, keep a row each, with a problem noted; those that share an id
+    come after all that any of them uses, and have the same result.  Of repeated
+    results or tools the least by value counts.  Calls without a result keep a null one.  Arguments that
     aren't JSON stay as text.  Other columns are ignored.
     """
-    fields = ["turn", "name", "arguments", "uses"]
-    calls = (calls.groupBy("conv_id", "call_id").agg(F.min(F.struct(*fields)).alias("call"))
-             .select("conv_id", "call_id", "call.*"))
+    calls = calls.select("conv_id", "call_id", "turn", "name", "arguments", "uses").distinct()
+    shared = calls.groupBy("conv_id", "call_id").agg(F.count("*").alias("n")).filter("n > 1")
     results = results.groupBy("conv_id", "call_id").agg(F.min("content").alias("content"))
     tools = tools.groupBy("name").agg(F.min("parameters").alias("parameters")).withColumn("tool", F.col("name"))
     linked = (calls.join(results, ["conv_id", "call_id"], "left").join(tools, "name", "left")
-              .join(_depths(calls), ["conv_id", "call_id"], "left")
+              .join(_depths(calls), ["conv_id", "call_id"], "left").join(shared, ["conv_id", "call_id"], "left")
               .withColumn("_arguments", F.try_parse_json("arguments")))
     record = F.concat(F.lit('{"arguments":'), F.coalesce(F.to_json("_arguments"), _json_text("arguments")),
                       F.lit(',"call_id":'), _json_text("call_id"), F.lit(',"name":'), _json_text("name"),
                       F.lit(',"result":'), _json_text("content"), F.lit("}"))
+    unclear = (F.when(F.col("conv_id").isNull() | F.col("call_id").isNull(), F.array(F.lit("no id")))
+               .when(F.col("n").isNotNull(), F.array(F.lit("id shared by different calls"))).otherwise(F.array()))
     return linked.select("conv_id", "depth", "turn", "call_id",
-                         _problems(F.col("tool"), F.col("parameters"), F.col("_arguments")).alias("problems"),
+                         F.concat(unclear, _problems(F.col("tool"), F.col("parameters"), F.col("_arguments"))).alias("problems"),
                          record.alias("record"))

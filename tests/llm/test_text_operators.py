@@ -244,3 +244,17 @@ def test_tool_calls_are_ordered_checked_and_canonical(spark):
         "a": ["unknown tool"], "b": ["a is not of type integer"], "c": [],
         "x": ["arguments are not a JSON object"], "y": ["arguments are not a JSON object"]}
 
+
+def test_different_tool_calls_with_one_id_or_none_all_stay(spark):
+    # made-up calls: two different ones are named a, two have no id, and b uses a
+    calls = spark.createDataFrame([
+        (1, 1, "a", "f", '{"n":1}', None), (1, 1, "a", "f", '{"n":2}', None), (1, 1, "a", "f", '{"n":2}', None),
+        (1, 2, None, "f", '{"n":3}', None), (1, 2, None, "f", '{"n":4}', None), (1, 3, "b", "f", '{"n":5}', ["a"])],
+        "conv_id long, turn long, call_id string, name string, arguments string, uses array<string>")
+    results = spark.createDataFrame([], "conv_id long, call_id string, content string")
+    tools = spark.createDataFrame([("f", [("n", "integer", True)])],
+                                  "name string, parameters array<struct<name: string, type: string, required: boolean>>")
+    got = tool_calls.link_tool_calls(calls, results, tools).collect()
+    assert sorted((r.record[14:19], r.depth, *r.problems) for r in got) == [
+        ('"n":1', 0, "id shared by different calls"), ('"n":2', 0, "id shared by different calls"),
+        ('"n":3', None, "no id"), ('"n":4', None, "no id"), ('"n":5', 1)]
