@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowcraft.llm import (byte_bpe, decontamination, exact_dedup, language_id, language_model, passages,
-                          quality, sharding, similar_documents)
+                          quality, secrets, sharding, similar_documents)
 from rowcraft.sources import table_path
 
 
@@ -92,3 +92,21 @@ def repeated_passages_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words left of every document without passages of 35 words that occur again."""
     kept = passages.remove_repeated_passages(read(spark, base_dir, "documents"), window=35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def secrets_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every document holds secrets: by pattern alone, and with random strings."""
+    docs = read(spark, base_dir, "documents").select("doc_id", "text")
+    kinds = [k.kind for k in (*secrets.PATTERNS, *secrets.RANDOM_STRINGS)]
+    found = secrets.find_secrets(docs).withColumn("order", F.array_position(F.array(*map(F.lit, kinds)), F.col("kind")))
+    per_text = found.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "order", "kind", "end"))).alias("found"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    spans = F.coalesce("found", F.array())
+    by_pattern = F.filter(spans, lambda s: s["order"] <= len(secrets.PATTERNS))
+    of_kind = F.transform(spans, lambda s: s["kind"])
+    counts = [(F.size(of_kind) - F.size(F.array_remove(of_kind, k.kind))).cast("long").alias(f"n_{k.kind}") for k in secrets.PATTERNS]
+    return docs.select("doc_id").join(per_text, "doc_id", "left").select(
+        "doc_id", *counts, F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(spans).alias("spans"))
