@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowcraft.llm import (byte_bpe, decontamination, exact_dedup, language_id, language_model, passages,
+from rowcraft.llm import (byte_bpe, decontamination, exact_dedup, language_id, language_model, passages, phrases,
                           quality, secrets, sharding, similar_documents)
 from rowcraft.sources import table_path
 
@@ -110,3 +110,8 @@ def secrets_job(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = [(F.size(of_kind) - F.size(F.array_remove(of_kind, k.kind))).cast("long").alias(f"n_{k.kind}") for k in secrets.PATTERNS]
     return docs.select("doc_id").join(per_text, "doc_id", "left").select(
         "doc_id", *counts, F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(spans).alias("spans"))
+
+
+def phrases_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language that occur a hundred times or more."""
+    return phrases.mine_phrases(read(spark, base_dir, "documents"))
