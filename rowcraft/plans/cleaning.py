@@ -24,10 +24,12 @@ from rowcraft.functions import (
     parse_long_date,
     recode_yes_no,
 )
+from rowcraft.operators.hot_keys import broadcast_if_small
 from rowcraft.operators.profiling import distinct_profile, heavy_hitters
+from rowcraft.operators.quantiles import values_at_ranks
 from rowcraft.operators.rewrites import drop_columns
-from rowcraft.operators.windows import BROADCAST_ROW_LIMIT, first_per_group, number_within_group
-from rowcraft.session import cut_lineage, new_run_dir
+from rowcraft.operators.windows import first_per_group, number_within_group
+from rowcraft.session import new_run_dir
 from rowcraft.sources import read_table, read_table_with_extras
 
 ID, PARCEL, ADDRESS = "unique_id", "parcel_id", "property_address"
@@ -36,8 +38,7 @@ SOURCE_COLUMNS_DROPPED = ["owner_address", "tax_district", "property_address", "
 SPLIT_COLUMNS = ["property_split_address", "property_split_city",
                  "owner_split_address", "owner_split_city", "owner_split_state"]
 MAX_SPLIT_LENGTH = 255
-FENCE_MULTIPLIER = 1.5       # Tukey's fences: quartile -/+ 1.5 x interquartile range
-QUANTILE_ACCURACY = 10_000   # percentile_approx: rank error at most group size / accuracy
+FENCE_MULTIPLIER = 1.5  # Tukey's fences: quartile -/+ 1.5 x interquartile range
 
 
 def _sales(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -172,6 +173,17 @@ def remaining_duplicates(sales: DataFrame) -> DataFrame:
             .filter(F.col("row_num") >= 2))
 
 
+def merge_sales(sales: DataFrame) -> DataFrame:
+    """The full clean with its source columns, such as the filled address, still there."""
+    return (sales.transform(standardize_sale_date)
+            .transform(fill_property_address)
+            .transform(split_property_address)
+            .transform(split_owner_address)
+            .transform(recode_sold_as_vacant)
+            .withColumns({c: fail_if_longer(c, MAX_SPLIT_LENGTH, c) for c in SPLIT_COLUMNS})
+            .transform(deduplicate_sales))
+
+
 def clean_property_sales(sales: DataFrame) -> DataFrame:
     """The full clean as one lazy plan: parse, fill, split, recode, dedup, drop.
 
@@ -179,14 +191,7 @@ def clean_property_sales(sales: DataFrame) -> DataFrame:
     truncated, also on rows that are then removed as duplicates.  Columns that
     the clean doesn't know pass through.
     """
-    cleaned = (sales.transform(standardize_sale_date)
-               .transform(fill_property_address)
-               .transform(split_property_address)
-               .transform(split_owner_address)
-               .transform(recode_sold_as_vacant)
-               .withColumns({c: fail_if_longer(c, MAX_SPLIT_LENGTH, c) for c in SPLIT_COLUMNS})
-               .transform(deduplicate_sales))
-    dropped = drop_columns(cleaned, SOURCE_COLUMNS_DROPPED)
+    dropped = drop_columns(merge_sales(sales), SOURCE_COLUMNS_DROPPED)
     kept = [c for c in dropped.columns if c not in SPLIT_COLUMNS and c != "sale_date_converted"]
     return dropped.select(*kept, "sale_date_converted", *SPLIT_COLUMNS)
 
@@ -198,30 +203,22 @@ def write_clean_property_sales(sales: DataFrame, target: str) -> DataFrame:
     return sales.sparkSession.read.parquet(target)
 
 
-def sales_price_outliers(sales: DataFrame, group: str = "land_use", multiplier: float = FENCE_MULTIPLIER,
-                         accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+def sales_price_outliers(sales: DataFrame, group: str = "land_use", multiplier: float = FENCE_MULTIPLIER) -> DataFrame:
     """Sales whose price lies outside Tukey's fences of their ``group``, to review
     before the clean: below Q1 - m * IQR (``low``) or above Q3 + m * IQR (``high``).
 
-    Quartiles are the values at rank ceil(p * n) of the group's non-NULL
-    prices, from ``percentile_approx``: a mergeable sketch of bounded size per
-    group, partially aggregated before the shuffle, so a group holding most
-    sales is never gathered into one task.  They are exact while a group has
-    fewer than ``accuracy`` prices and within a rank error of n / accuracy
-    beyond.  The fences (one row per group) are broadcast after their row
-    count is checked, otherwise shuffle-joined.  NULL prices are not judged;
-    NULL groups form one group.
+    Quartiles are the values at rank ceil(p * n) of the group's non-NULL prices,
+    exact for groups of any size.  The fences (one row per group) are broadcast
+    after their row count is checked, otherwise shuffle-joined.  NULL prices are
+    not judged; NULL groups form one group.
     """
     priced = sales.filter(F.col("sale_price").isNotNull())
-    quartiles = F.percentile_approx("sale_price", [0.25, 0.5, 0.75], accuracy)
-    spread = F.col("_q")[2] - F.col("_q")[0]
-    fences = cut_lineage(
-        priced.groupBy(F.col(group).alias("_group")).agg(quartiles.alias("_q"))
-        .select("_group", F.col("_q")[1].alias("median_price"),
-                (F.col("_q")[0] - F.lit(multiplier) * spread).alias("low_fence"),
-                (F.col("_q")[2] + F.lit(multiplier) * spread).alias("high_fence")))
-    if fences.count() <= BROADCAST_ROW_LIMIT:
-        fences = F.broadcast(fences)
+    quartiles = values_at_ranks(priced, [group], "sale_price", {
+        "_q1": lambda n: F.ceil(n * 0.25) - 1, "median_price": lambda n: F.ceil(n * 0.5) - 1, "_q3": lambda n: F.ceil(n * 0.75) - 1})
+    spread = F.col("_q3") - F.col("_q1")
+    fences = broadcast_if_small(quartiles.select(
+        F.col(group).alias("_group"), "median_price", (F.col("_q1") - F.lit(multiplier) * spread).alias("low_fence"),
+        (F.col("_q3") + F.lit(multiplier) * spread).alias("high_fence")))
     price = F.col("sale_price")
     return (priced.join(fences, priced[group].eqNullSafe(fences["_group"]))
             .withColumn("direction", F.when(price < F.col("low_fence"), F.lit("low"))

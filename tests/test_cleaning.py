@@ -148,27 +148,9 @@ def test_price_outliers_hand_case(spark):
     assert got == [(9, "P9", "A", 100, 5, -3.0, 13.0, "high")]
 
 
-def test_price_outlier_medians_within_the_sketch_rank_bound(spark):
-    # At the largest scale one land use holds more prices than the sketch's accuracy, so the
-    # median may be off by at most n / accuracy ranks from the exact rank ceil(n / 2).
-    import bisect
-    import math
-    from collections import defaultdict
-
-    sales = read_table(spark, data_dir("sf0.1"), "property_sales")
-    prices = defaultdict(list)
-    for r in sales.select("land_use", "sale_price").filter(F.col("sale_price").isNotNull()).collect():
-        prices[r.land_use].append(r.sale_price)
-    medians = {r.land_use: r.median_price for r in
-               C.sales_price_outliers(sales).select("land_use", "median_price").distinct().collect()}
-    assert max(len(prices[g]) for g in medians) > C.QUANTILE_ACCURACY
-    for group, median in medians.items():
-        ordered = sorted(prices[group])
-        n = len(ordered)
-        lowest, highest = bisect.bisect_left(ordered, median) + 1, bisect.bisect_right(ordered, median)
-        target = math.ceil(0.5 * n)
-        slack = n / C.QUANTILE_ACCURACY + 1
-        assert lowest - slack <= target <= highest + slack, (group, n, median)
+def test_price_outliers_of_large_groups_are_exact(spark):
+    base = data_dir("sf0.1")
+    assert_same_rows(C.sales_price_outliers_job(spark, base), base, result_sql("sales_price_outliers"))
 
 
 def test_clean_keeps_unknown_columns(spark, scratch):
