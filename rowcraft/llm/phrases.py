@@ -8,7 +8,8 @@ equal ones, its size is the phrase's count, and the partition goes on with the
 next word.  Partitions too small to hold a frequent phrase are abandoned.
 
 * Suffixes end before the first word that is itself too rare.
-* Equal suffixes of a slice of text travel as one row with a count.
+* Equal suffixes of a slice of text travel as one with a count, and all that go
+  to one task travel together, ordered and compressed.
 * Leading words that start very many suffixes are dealt out by one word more, and
   the counts of these few phrases are added up afterwards.
 """
@@ -134,6 +135,18 @@ def sort_phrases(words: np.ndarray, counts: np.ndarray, dealt_by: np.ndarray, le
                 waiting.append((part, depth + 1))
 
 
+def _pack(rows: np.ndarray) -> bytes:
+    """Whole numbers in ``LONGEST + 2`` rows, compressed; the first bytes of all numbers come together, then the second ones."""
+    return pa.compress(np.ascontiguousarray(rows).view(np.uint8).reshape(len(rows), -1, 8).transpose(0, 2, 1).tobytes(), "zstd", asbytes=True) \
+        + rows.shape[1].to_bytes(8, "little")
+
+
+def _unpack(block: bytes) -> np.ndarray:
+    size, rows = int.from_bytes(block[-8:], "little"), LONGEST + 2
+    flat = np.frombuffer(pa.decompress(block[:-8], size * rows * 8, "zstd"), dtype=np.uint8)
+    return np.ascontiguousarray(flat.reshape(rows, 8, size).transpose(0, 2, 1)).view(np.int64).reshape(rows, size)
+
+
 def frequent_phrases(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Phrases of up to ``LONGEST`` words that occur ``least`` times in a group of ``texts`` (``group``, ``text``).
 
@@ -163,6 +176,7 @@ def frequent_phrases(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame
     for block, found in (rare.groupBy(F.shiftright(bit, 15)).agg(F.bitmap_construct_agg(bit.bitwiseAND(F.lit(32767)))).collect()
                          if len(bits) else []):  # RARE_BITS bits in all
         bits[block * len(found):(block + 1) * len(found)] = np.frombuffer(found, dtype=np.uint8)
+    tasks = int(total // SUFFIXES_PER_TASK) + 1
     shared = spark.sparkContext.broadcast((known_keys[order], numbers[order], bits, hot))
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,20 +203,26 @@ def frequent_phrases(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame
                 own = part.prefixes(at[held], size)
                 held = held[hot[np.minimum(np.searchsorted(hot, own), len(hot) - 1)] == own]
                 dealt_by[held] = size + 1
-            whole = mix(dealt_by.astype(np.uint64))
-            for column in words:
+            whole, task = mix(dealt_by.astype(np.uint64)), np.zeros(len(at), dtype=np.uint64)
+            for i, column in enumerate(words):
                 whole = mix(whole * np.uint64(3) + column.view(np.uint64))
+                task = np.where(dealt_by > i, whole, task)
             _, first, n = np.unique(whole, return_index=True, return_counts=True)
+            task = (task[first] % np.uint64(tasks)).astype(np.int64)
+            order = np.lexsort((words[1][first], words[0][first], task))
+            rows, task = np.stack([*(w[first] for w in words), dealt_by[first], n])[:, order], task[order]
+            bounds = np.flatnonzero(np.diff(task, prepend=-1, append=tasks))
             yield pa.RecordBatch.from_arrays(
-                [*[pa.array(w[first]) for w in words], pa.array(dealt_by[first].astype(np.int32)), pa.array(n.astype(np.int32))],
-                names=[*WORD_COLUMNS, "dealt_by", "n"])
+                [pa.array(task[bounds[:-1]].astype(np.int32)), pa.array([_pack(rows[:, i:j]) for i, j in zip(bounds, bounds[1:])], pa.binary())],
+                names=["task", "suffixes"])
 
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = [np.stack([b.column(i).to_numpy() for i in range(LONGEST + 2)]) for b in batches]
-        if not columns:
+        blocks = [_unpack(block.as_py()) for batch in batches for block in batch.column(1)]
+        if not blocks:
             return
-        *words, dealt_by, n = np.concatenate(columns, axis=1)
-        words = np.stack(words)
+        rows = np.concatenate(blocks, axis=1)
+        del blocks
+        words, dealt_by, n = rows[:LONGEST], rows[LONGEST], rows[LONGEST + 1]
         found = list(sort_phrases(words, n, dealt_by, least))
         for size in range(2, LONGEST):  # phrases that several tasks hold: count what is here, however little
             at = np.flatnonzero((dealt_by > size) & (words[size - 1] != 0))
@@ -214,9 +234,7 @@ def frequent_phrases(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame
                 [*[pa.array(np.where(size > i, words[i][row], 0)) for i in range(LONGEST)], pa.array(count)], names=[*WORD_COLUMNS, "n"])
 
     longs = "".join(f"{w} long, " for w in WORD_COLUMNS)
-    dealt = [*WORD_COLUMNS[:2], *[F.when(F.col("dealt_by") > i, F.col(WORD_COLUMNS[i])) for i in range(2, LONGEST)]]
-    found = (texts.mapInArrow(suffixes, f"{longs}dealt_by int, n int")
-             .repartition(int(total // SUFFIXES_PER_TASK) + 1, *dealt).mapInArrow(phrases, f"{longs}n long")
+    found = (texts.mapInArrow(suffixes, "task int, suffixes binary").repartitionById(tasks, "task").mapInArrow(phrases, f"{longs}n long")
              .groupBy(*WORD_COLUMNS).agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
              .select(F.array_remove(F.array(*WORD_COLUMNS), F.lit(0).cast("long")).alias("words"), "n"))
     single = vocabulary.select(F.array("number").alias("words"), "n")
