@@ -55,13 +55,19 @@ def stage_coverage(spark: SparkSession, daily: DataFrame, location: str,
 
 
 def coverage_view_sql(daily_location: str) -> str:
-    """The live view's query over the daily table at ``daily_location``."""
+    """The live view's query over the daily table at ``daily_location``.
+
+    The running sum goes over one row per location and date, so a location with
+    a large share of all rows is added up before it meets in one window.
+    """
+    country_rows = f"FROM parquet.`{daily_location}` WHERE continent IS NOT NULL"
     return f"""
-        SELECT continent, location, date, population, new_vaccinations,
-               SUM(new_vaccinations) OVER (PARTITION BY location ORDER BY date)
-                 AS rolling_people_vaccinated
-        FROM parquet.`{daily_location}`
-        WHERE continent IS NOT NULL"""
+        SELECT continent, daily.location, daily.date, population, new_vaccinations, rolling_people_vaccinated
+        FROM (SELECT * {country_rows}) daily
+        JOIN (SELECT location, date, SUM(SUM(new_vaccinations)) OVER (PARTITION BY location ORDER BY date)
+                       AS rolling_people_vaccinated
+              {country_rows} GROUP BY location, date) totals
+          ON daily.location <=> totals.location AND daily.date <=> totals.date"""
 
 
 def publish_coverage_view(spark: SparkSession, daily_location: str,

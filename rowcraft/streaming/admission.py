@@ -118,6 +118,14 @@ def seed_totals(spark: SparkSession, ledger_snapshot: DataFrame, state_dir: str)
     return spark.read.parquet(folder)
 
 
+def seed_last_audit_id(spark: SparkSession, audit: DataFrame, state_dir: str) -> int:
+    """The audit log's last id when the stream first started, written once into the state folder."""
+    folder = f"{state_dir.rstrip('/')}/first_end"
+    if not is_committed(folder):
+        audit.agg(F.coalesce(F.max("audit_id"), F.lit(0)).alias("last_audit_id")).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder).first()["last_audit_id"]
+
+
 def decide_stream(requests: DataFrame, opening: DataFrame, cap: int = DEFAULT_CAP,
                   state_buckets: int = STATE_BUCKETS) -> DataFrame:
     """Streaming verdicts: request columns plus ``accepted``.
@@ -144,7 +152,7 @@ def stream_admissions(spark: SparkSession, source: str, ledger_snapshot: DataFra
     ends_root = f"{state_dir.rstrip('/')}/ends"
     start_from(ledger_snapshot.select(*LEDGER_COLUMNS), ledger_target)
     start_from(audit.select(*AUDIT_COLUMNS), audit_target)
-    base_audit_id = last_audit_id(audit)
+    base_audit_id = seed_last_audit_id(spark, audit, state_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         decided_dir = batch_folder(decisions_root, batch_id)

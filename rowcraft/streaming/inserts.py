@@ -5,7 +5,8 @@ the running project totals are kept as tables in the state folder instead of
 per-key state: ``totals/batch_id=<b>`` holds every project's total after
 batch b (one row per project), and ``ends/batch_id=<b>`` the last audit id
 after it.  Each micro-batch starts from the previous batch's two tables (the
-ledger snapshot and the audit log before the first batch), so its cost grows
+first one from what ledger and audit log held when the stream was first
+started, which is stored then and never read again), so its cost grows
 with the number of projects, never with the stream's history.  It settles
 its own statements with the same fixed-point operator as the batch job and
 records verdicts, inserted rows (numbered for the audit log), the ledger and
@@ -19,10 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowcraft.functions import whole_seconds
-from rowcraft.operators.admission import DEFAULT_CAP, REJECTION_MESSAGE, opening_totals
+from rowcraft.operators.admission import DEFAULT_CAP, REJECTION_MESSAGE
 from rowcraft.operators.sequence import assign_sequence_ids
 from rowcraft.operators.statements import decide_statements
-from rowcraft.plans.ingest import AUDIT_COLUMNS, LEDGER_COLUMNS, last_audit_id
+from rowcraft.plans.ingest import AUDIT_COLUMNS, LEDGER_COLUMNS
 from rowcraft.sources import read_table_stream
 from rowcraft.sources.sinks import (
     append_batch,
@@ -31,6 +32,7 @@ from rowcraft.sources.sinks import (
     latest_batch_before,
     start_from,
 )
+from rowcraft.streaming.admission import seed_last_audit_id, seed_totals
 from rowcraft.streaming.common import run_stream
 
 STATEMENT_COLUMNS = ["statement_id", "submitted_at", "row_count", "accepted", "failed_row_no", "message"]
@@ -44,7 +46,7 @@ def stream_statements(spark: SparkSession, source: str, ledger_snapshot: DataFra
     root = state_dir.rstrip("/")
     start_from(ledger_snapshot.select(*LEDGER_COLUMNS), ledger_target)
     start_from(audit.select(*AUDIT_COLUMNS), audit_target)
-    base_audit_id = last_audit_id(audit)
+    first_totals, first_end = seed_totals(spark, ledger_snapshot, root), seed_last_audit_id(spark, audit, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows_dir = batch_folder(f"{root}/rows", batch_id)
@@ -54,7 +56,7 @@ def stream_statements(spark: SparkSession, source: str, ledger_snapshot: DataFra
 
         prev = latest_batch_before(f"{root}/totals", batch_id)
         if prev is None:
-            opening, start = opening_totals(ledger_snapshot), base_audit_id
+            opening, start = first_totals, first_end
         else:
             opening = spark.read.parquet(batch_folder(f"{root}/totals", prev))
             start = spark.read.parquet(batch_folder(f"{root}/ends", prev)).first()["last_audit_id"]

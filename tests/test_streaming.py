@@ -2,6 +2,7 @@ import glob
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from rowcraft.plans import cleaning as C
@@ -259,3 +260,26 @@ def test_insert_stream_replayed_batch_adds_nothing(spark, scratch):
     run()
     assert rows_of(read_statement_verdicts(spark, scratch + "/state")) == before
     assert read_appendable(spark, scratch + "/audit", SCHEMAS["assignment_audit"]).count() == n_audit
+
+
+def test_insert_stream_keeps_its_first_snapshot(spark, scratch, monkeypatch):
+    # A first batch that stops before its totals are stored runs again, while the caller's ledger and log have grown.
+    inserts = read_table(spark, BASE, "assignment_inserts")
+    ledger, audit = read_table(spark, BASE, "assignments"), read_table(spark, BASE, "assignment_audit")
+    land(inserts, ["submitted_at", "statement_id"], scratch + "/in", 1)
+
+    def run(ledger, audit):
+        stream_statements(spark, scratch + "/in", ledger, audit, scratch + "/ledger", scratch + "/audit", scratch + "/state", scratch + "/ck")
+
+    with monkeypatch.context() as patched:
+        def stops(*_):
+            raise InterruptedError
+        patched.setattr("rowcraft.streaming.inserts.decide_statements", stops)
+        with pytest.raises(Exception, match="InterruptedError"):
+            run(ledger, audit)
+    full = ledger.select("project_id", "employee_id", F.lit(1000).alias("hours"))
+    run(ledger.union(full), audit.withColumn("audit_id", F.col("audit_id") + 10**6))
+    expected = I.guarded_insert_and_record(spark, inserts, ledger, audit, scratch + "/b_ledger", scratch + "/b_audit", scratch + "/b_state", "b")
+    assert rows_of(read_statement_verdicts(spark, scratch + "/state")) == rows_of(expected)
+    assert rows_of(read_appendable(spark, scratch + "/audit", SCHEMAS["assignment_audit"])) == rows_of(
+        read_appendable(spark, scratch + "/b_audit", SCHEMAS["assignment_audit"]))
