@@ -1,10 +1,11 @@
 """Formatting tool calls of conversations for training.
 
 Calls meet their results by conversation and call id.  A call comes after
-those whose results it uses: calls without such come first, then those that
-use only earlier ones, and so on.  Arguments are checked against the tool's
-parameters, and each call becomes one line of canonical JSON, with sorted keys
-and no spare spaces.
+those whose results it uses.  Where calls use only results of earlier turns, the
+turns already are such an order, and one join makes sure of that.  In other
+conversations calls that use no result come first, then those that use only
+these, and so on.  Arguments are checked against the tool's parameters, and each
+call becomes one line of canonical JSON, with sorted keys and no spare spaces.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowcraft.llm.shared_tables import stored
+from rowcraft.operators.windows import number_within_group
 
 #: Starts of the types that a JSON value has in Spark, by the types that tools declare.
 JSON_TYPES = {
@@ -22,7 +24,24 @@ JSON_TYPES = {
 
 
 def _depths(calls: DataFrame) -> DataFrame:
-    """(``conv_id``, ``call_id``, ``depth``) of the calls that can be put in order.
+    """(``conv_id``, ``call_id``, ``depth``) of the calls that can be put in order."""
+    ids = (calls.filter("conv_id IS NOT NULL AND call_id IS NOT NULL").groupBy("conv_id", "call_id")
+           .agg(F.min("turn").alias("turn"), (F.min("turn") == F.max("turn")).alias("one_turn")))
+    used = ids.select("conv_id", F.col("call_id").alias("used"), F.col("turn").alias("used_turn"))
+    uses = (calls.select("conv_id", "call_id", F.explode("uses").alias("used")).distinct()
+            .join(used, ["conv_id", "used"]).join(ids, ["conv_id", "call_id"]))
+    tangled = stored(uses.filter(~F.coalesce(F.col("used_turn") < F.col("turn"), F.lit(False))).select("conv_id")
+                     .union(ids.filter(~F.coalesce("one_turn", F.lit(False))).select("conv_id")).distinct(), "tool_calls")
+    by_turn = ids.join(tangled, "conv_id", "left_anti").select("conv_id", "call_id", "turn")
+    places = number_within_group(by_turn.select("conv_id", "turn").distinct(), ["conv_id"], ["turn"], "place")
+    by_turn = by_turn.join(places, ["conv_id", "turn"]).select("conv_id", "call_id", (F.col("place") - 1).cast("int").alias("depth"))
+    if tangled.isEmpty():
+        return by_turn
+    return by_turn.union(_depths_by_use(calls.join(tangled, "conv_id", "left_semi")))
+
+
+def _depths_by_use(calls: DataFrame) -> DataFrame:
+    """(``conv_id``, ``call_id``, ``depth``) of calls whose turns are no order for them.
 
     One round for each step of the longest chain; calls in a cycle, and those
     that use them, never settle.

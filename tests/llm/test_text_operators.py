@@ -245,6 +245,19 @@ def test_tool_calls_are_ordered_checked_and_canonical(spark):
         "x": ["arguments are not a JSON object"], "y": ["arguments are not a JSON object"]}
 
 
+def test_calls_of_earlier_turns_need_no_rounds(spark, monkeypatch):
+    # made-up calls: two chains, a long and a short one, and a conversation that uses a later turn's result
+    tables = []
+    monkeypatch.setattr(tool_calls, "stored", lambda df, name: tables.append(name) or df)
+    chains = [(conv, turn, f"t{turn}", "f", "{}", [f"t{turn - 1}"]) for conv, length in ((1, 200), (2, 3)) for turn in range(length)]
+    calls = spark.createDataFrame(chains, "conv_id long, turn int, call_id string, name string, arguments string, uses array<string>")
+    assert {(r.conv_id, r.call_id): r.depth for r in tool_calls._depths(calls).collect()} == {(c[0], c[2]): c[1] for c in chains}
+    assert len(tables) == 1
+    late = spark.createDataFrame([(3, 1, "a", "f", "{}", ["b"]), (3, 2, "b", "f", "{}", [])], calls.schema)
+    found = {(r.conv_id, r.call_id): r.depth for r in tool_calls._depths(calls.union(late)).collect()}
+    assert (found[3, "a"], found[3, "b"], found[1, "t199"], len(found)) == (1, 0, 199, 205)
+
+
 def test_different_tool_calls_with_one_id_or_none_all_stay(spark):
     # made-up calls: two different ones are named a, two have no id, and b uses a
     calls = spark.createDataFrame([
