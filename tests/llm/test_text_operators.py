@@ -271,3 +271,14 @@ def test_different_tool_calls_with_one_id_or_none_all_stay(spark):
     assert sorted((r.record[14:19], r.depth, *r.problems) for r in got) == [
         ('"n":1', 0, "id shared by different calls"), ('"n":2', 0, "id shared by different calls"),
         ('"n":3', None, "no id"), ('"n":4', None, "no id"), ('"n":5', 1)]
+
+
+def test_counts_do_not_depend_on_parts(docs, monkeypatch):
+    def counted():
+        model = language_model.fit_language_model(docs)
+        return sorted(map(tuple, model.words.collect())), model.children, model.log10
+
+    whole = counted()
+    monkeypatch.setattr(language_model._Tally, "MOST", 500)
+    parts = counted()
+    assert parts[0] == whole[0] and all(np.array_equal(a, b) for a, b in zip(parts[1:], whole[1:]))
