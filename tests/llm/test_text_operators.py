@@ -166,6 +166,26 @@ def test_short_benchmark_items_are_found_at_any_place(spark):
     assert {(r.doc_id, r.item_id, r.matched_words) for r in got} == {(d, n, n) for d in range(4) for n in (8, 9, 10)}
 
 
+def test_benchmark_items_of_few_words_must_stand_in_full(spark):
+    items = spark.createDataFrame([(1, "Lonely"), (2, "four words in line"), (3, "seven of them a b c d"), (4, "?!")], "item_id long, text string")
+    held = spark.createDataFrame([(1, "so lonely.", "", ""), (2, "Four words, in line: seven of them a b c d", "", ""),
+                                  (3, "four words in a line; seven of them a b c", "", "")], SCHEMA)
+    got = decontamination.benchmark_overlaps(held, items).collect()
+    assert {(r.doc_id, r.item_id, r.matched_words, r.item_words) for r in got} == {(1, 1, 1, 1), (2, 2, 4, 4), (2, 3, 7, 7)}
+
+
+@pytest.mark.parametrize("words, left", [(15, 9), (20, 12), (38, 13)])
+def test_items_with_just_enough_words_left_are_found(spark, words, left):
+    made, rows = random.Random(words), []
+    for i in range(400):
+        item = [f"w{made.randrange(5000)}" for _ in range(words)]
+        places = made.sample(range(words), words - left)
+        rows.append((i, " ".join(item), "before it " + changed(" ".join(item), places) + " and after"))
+    made_up = spark.createDataFrame(rows, "id long, item string, text string")
+    got = decontamination.benchmark_overlaps(made_up.select("id", "text"), made_up.selectExpr("id item_id", "item text"), "id")
+    assert got.filter("id = item_id").count() >= 0.95 * len(rows)
+
+
 def test_token_ids_equal_tiktoken_and_decode(docs, empty):
     tiktoken = pytest.importorskip("tiktoken")
     tokens = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
