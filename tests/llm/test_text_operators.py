@@ -147,6 +147,18 @@ def test_shards_are_even_and_keep_equal_keys_together(docs, empty):
     assert sharding.balanced_shards(records.limit(0), 3, "doc_id", "key", "size").count() == 0
 
 
+def test_a_giant_text_splits_no_other_group(spark):
+    rows = [(i, (i % 2000) * 7919 % 2003, 100, "kept") for i in range(6000)] + [(6000, 1001, 150_000, "kept")]
+    records = spark.createDataFrame(rows, "doc_id long, key long, bytes long, part string")
+    got = sharding.balanced_shards(records, 24, "doc_id", "key", "bytes").collect()
+    shards = collections.defaultdict(set)
+    for r in got:
+        shards[r.key].add(r.shard)
+        assert r.part == "kept"
+    assert len(got) == len(rows)
+    assert [k for k, s in shards.items() if len(s) > 1] in ([], [1001])  # only the giant's own key outweighs half a shard
+
+
 def test_benchmark_overlaps_tolerate_replaced_words(spark, docs, empty):
     item = invented(99, 30)
     items = spark.createDataFrame([(1, item), (2, None), (3, "too short"), (4, invented(98, 20))], "item_id long, text string")
