@@ -6,10 +6,15 @@ node is a context of 0 to ``DEPTH`` previous bytes with a Krichevsky-Trofimov
 estimate from all training texts.  Context-tree weighting mixes the estimates
 of all depths, each by how well it codes the training texts.
 
-Counts come from every training text.  Contexts that make up less than
-``RARE_CONTEXT`` of all positions are kept together as one "other" child of
-their parent, which bounds the tree to ``DEPTH / RARE_CONTEXT`` nodes at any
-size of the corpus, so it can be broadcast.
+Counts come from every training text.  In the tree, contexts that make up less
+than ``RARE_CONTEXT`` of all positions stand together as one "other" child of
+their parent, which bounds it to ``DEPTH / RARE_CONTEXT`` nodes at any size of
+the corpus, so it can be broadcast.
+
+Every rarer context, down to one seen once, refines what the context a byte
+shorter says, by Witten-Bell smoothing from the tree's estimate on.  These
+estimates form a table by byte run.  Texts look its most frequent runs up in a
+broadcast part, and all others by a join.
 """
 
 from __future__ import annotations
@@ -20,6 +25,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,12 +35,22 @@ from rowcraft.session import ship_python_code
 
 DEPTH = 6
 RARE_CONTEXT = 1e-5
+#: Byte runs that make up less of all positions are looked up by a join, the others broadcast.
+RARE_RUN = 5e-8
+#: A task finds the broadcast byte runs in two tables, with two to these powers places.
+SLOT_BITS = 21, 19
+#: Byte runs whose rare contexts are weighed at a time, about.
+WEIGHED_RUNS = 100_000
+#: Marks keys of the table of byte runs that stand for a context alone; its length is added.
+CONTEXT = 8
 #: Words that make up less of all training tokens are looked up by a join, the others broadcast (1 / share at most).
 RARE_WORD = 1e-6
 #: Bytes of text scored at a time; few, so that they stay in the processor's cache.
 SCORED_BYTES = 1 << 18
 #: A byte that UTF-8 never has: it stands before the start of a text and is its end.
 END = 255
+#: What a row of a scored text stands for: the text itself, a rare word of it or a byte run to be looked up.
+OWN, WORD, RUN = range(3)
 END_WORD = int(mix(np.array([END], dtype=np.uint64)).view(np.int64)[0])
 
 
@@ -44,6 +60,8 @@ class LanguageModel:
 
     ``children`` leads from a context to the one a byte longer; its columns
     stand for the bytes that any kept context has, which ``columns`` gives by byte.
+    ``runs`` has the estimates of all rarer contexts (see ``_weigh_rare``), and
+    ``shared`` the context tree as tasks get it (see ``_packed``).
     """
 
     words: DataFrame
@@ -52,6 +70,9 @@ class LanguageModel:
     columns: np.ndarray
     children: np.ndarray
     log10: np.ndarray
+    positions: int
+    runs: DataFrame
+    shared: Broadcast
 
 
 def _padded(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -67,6 +88,15 @@ def _padded(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return stream, places, bounds
 
 
+def _runs(stream: np.ndarray) -> np.ndarray:
+    """The ``DEPTH + 1`` bytes up to each place of ``stream`` as one number; the first ``DEPTH`` have none."""
+    runs = np.zeros(len(stream), dtype=np.uint64)
+    for back in range(DEPTH, -1, -1):
+        runs[DEPTH:] <<= np.uint64(8)
+        runs[DEPTH:] |= stream[DEPTH - back:len(stream) - back]
+    return runs
+
+
 class _Tally:
     """Counts by key; once ``MOST`` different keys have come together they are to be taken out."""
 
@@ -111,10 +141,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, last in slices(offsets):
             own = offsets[first:last + 1]
             stream, places, _ = _padded(data, own)
-            run = np.zeros(len(places), dtype=np.uint64)
-            for back in range(DEPTH, -1, -1):
-                run = run << np.uint64(8) | stream[places - back]
-            if runs.add(*np.unique(run, return_counts=True)):
+            if runs.add(*np.unique(_runs(stream)[places], return_counts=True)):
                 yield from taken(runs)
             found = Words(hasher, data[own[0]:own[-1]], own - own[0], lower=True).hashes
             words.add(np.array([END_WORD]).view(np.uint64), np.array([last - first]))
@@ -136,21 +163,111 @@ def fit_language_model(docs: DataFrame, text_col: str = "text") -> LanguageModel
                     .groupBy("is_word", "key").agg(F.sum("n").alias("n")), "language_model")
     words = counts.filter("is_word").select(F.col("key").alias("word"), "n")
     tokens, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    runs = counts.filter("NOT is_word")
+    runs = longest = counts.filter("NOT is_word").select("key", "n")
     positions = runs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     contexts = []
     for depth in range(DEPTH, -1, -1):
-        contexts.append(runs.groupBy(F.shiftright("key", 8).alias("context"))
-                        .agg(F.sum("n").alias("total"),  # a context has 256 next bytes at most
-                             F.collect_list(F.struct(F.col("key").bitwiseAND(255).alias("byte"), "n")).alias("next"))
-                        .filter(F.col("total") >= RARE_CONTEXT * positions)
-                        .select(F.lit(depth).alias("depth"), "context", F.explode("next").alias("next"))
-                        .select("depth", "context", "next.byte", "next.n"))
+        context = F.shiftright("key", 8).alias("context")
+        common = runs.groupBy(context).agg(F.sum("n").alias("total")).filter(F.col("total") >= RARE_CONTEXT * positions)
+        contexts.append(runs.select(context, F.col("key").bitwiseAND(255).alias("byte"), "n")
+                        .join(F.broadcast(common.select("context")), "context")  # at most 1 / RARE_CONTEXT
+                        .select(F.lit(depth).alias("depth"), "context", "byte", "n"))
         if depth:  # without the byte furthest back
             runs = stored(runs.groupBy(F.col("key").bitwiseAND((1 << 8 * depth) - 1).alias("key"))
                           .agg(F.sum("n").alias("n")), "language_model")
     contexts = reduce(DataFrame.union, contexts).toArrow()
-    return LanguageModel(words, tokens, vocabulary, *weigh_contexts(*(contexts.column(i).to_numpy() for i in range(4))))
+    tree = weigh_contexts(*(contexts.column(i).to_numpy() for i in range(4)))
+    shared = docs.sparkSession.sparkContext.broadcast(_packed(*tree))
+    return LanguageModel(words, tokens, vocabulary, *tree, positions, _weigh_rare(longest, shared), shared)
+
+
+def _packed(columns: np.ndarray, children: np.ndarray, log10: np.ndarray) -> tuple:
+    """The context tree in little space, since every executor stores a copy of what is broadcast."""
+    used = np.flatnonzero(children)
+    return columns, children.shape, used, children.ravel()[used], pa.compress(log10.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(columns: np.ndarray, shape: tuple[int, int], used: np.ndarray, nodes: np.ndarray,
+              log10: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``columns``, ``children`` and ``log10`` of a ``LanguageModel``."""
+    children = np.zeros(shape, dtype=np.int32)
+    children.put(used, nodes)
+    plain = pa.decompress(log10, shape[0] * 256 * 4, "zstd")
+    return columns, children, np.frombuffer(plain, dtype=np.float32).reshape(-1, 256)
+
+
+def _in_tree(tree: tuple[np.ndarray, np.ndarray, np.ndarray], runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Length of the longest context in the tree for each byte run, and its log10 probability of the last byte."""
+    columns, children, log10 = tree
+    at = node = np.ones(len(runs), dtype=np.int32)
+    depth = np.zeros(len(runs), dtype=np.int64)
+    for back in range(1, DEPTH + 1):
+        at = children[at, columns[runs >> 8 * back & 255]]
+        node = np.where(at, at, node)
+        depth += at != 0
+    return depth, log10[node, runs & 255].astype(np.float64)
+
+
+def _refine(tree: tuple[np.ndarray, np.ndarray, np.ndarray], runs: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Rows of ``_weigh_rare`` for byte runs that hold all those of their rare contexts."""
+    depth, log10 = _in_tree(tree, runs)
+    chance, left = 10.0 ** log10, np.zeros(len(runs))
+    for d in range(1, DEPTH + 1):
+        own = np.flatnonzero(depth < d)
+        kinds, first, kind = np.unique(runs[own] & (1 << 8 * d + 8) - 1, return_index=True, return_inverse=True)
+        seen = np.bincount(kind, n[own], minlength=len(kinds))
+        contexts, start, context = np.unique(kinds >> 8, return_index=True, return_inverse=True)
+        total, bytes_seen = np.bincount(context, seen), np.bincount(context)
+        refined = (seen + bytes_seen[context] * chance[own[first]]) / (total + bytes_seen)[context]
+        left[own] += np.log10(bytes_seen / (total + bytes_seen))[context[kind]]
+        chance[own] = refined[kind]
+        rest = left[own[first]]
+        values = np.log10(refined)
+        if d < DEPTH:
+            kinds, seen, values = kinds | d << 56, np.zeros(len(kinds)), values - rest
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.append(kinds, contexts | CONTEXT + d << 56)),
+             pa.array(np.append(seen, np.zeros(len(contexts))).astype(np.int64)),
+             pa.array(np.append(values, rest[start]).astype(np.float32))], names=["key", "n", "log10"])
+
+
+def _weigh_rare(runs: DataFrame, shared: Broadcast) -> DataFrame:
+    """Estimates of all contexts that the tree doesn't hold: ``key``, ``n`` and ``log10``.
+
+    A key of ``DEPTH + 1`` bytes is a run of the training texts, seen ``n``
+    times, with the log10 probability of its last byte.  The other keys serve
+    runs that were never seen, and have the length of their context in the top
+    byte: a context's own value is the share that it and the shorter rare ones
+    leave to bytes never seen after them, and a shorter run's is its
+    probability over that share.
+    """
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree = _unpacked(*shared.value)
+        for batch in batches:
+            key = batch.column(0).to_numpy()
+            depth, _ = _in_tree(tree, key)
+            shortest = key >> 8 & (1 << 8 * depth + 8) - 1 | depth << 56
+            yield pa.RecordBatch.from_arrays([pa.array(shortest), *batch.columns], names=["family", "key", "n"]).filter(
+                pa.array(depth < DEPTH))
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree, waiting, rows = _unpacked(*shared.value), [], 0
+        for batch in batches:
+            waiting.append(batch)
+            rows += len(batch)
+            if rows >= WEIGHED_RUNS:
+                family, key, n = (np.concatenate([b.column(i).to_numpy() for b in waiting]) for i in range(3))
+                whole = int(np.searchsorted(family, family[-1]))  # the last family may go on
+                if whole:
+                    yield from _refine(tree, key[:whole], n[:whole])
+                waiting = [pa.RecordBatch.from_arrays([pa.array(x[whole:]) for x in (family, key, n)], names=batch.schema.names)]
+                rows = 0 if whole else -len(family)  # a large family waits until it has doubled
+        if waiting:
+            yield from _refine(tree, *(np.concatenate([b.column(i).to_numpy() for b in waiting]) for i in (1, 2)))
+
+    families = runs.mapInArrow(place, "family long, key long, n long")  # by shortest rare context: less than RARE_CONTEXT each
+    return stored(families.repartition("family").sortWithinPartitions("family")
+                  .mapInArrow(weigh, "key long, n long, log10 float"), "language_model")
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -239,16 +356,74 @@ def weigh_contexts(depth: np.ndarray, context: np.ndarray, byte: np.ndarray, n:
     return columns, children, log10
 
 
-def _log10_texts(model: tuple[np.ndarray, np.ndarray, np.ndarray], data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """log10 probability of each text, its end included."""
-    columns, children, log10 = model
+def _slots(runs: np.ndarray, table: int) -> np.ndarray:
+    """The place of each byte run in one of the two tables."""
+    return (runs * np.uint64((0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)[table]) >> np.uint64(64 - SLOT_BITS[table])).view(np.int64)
+
+
+def _frequent_runs(model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """Byte runs to broadcast and their log10 probabilities, the most frequent last."""
+    rows = model.runs.filter((F.col("n") > 0) & (F.col("n") >= RARE_RUN * model.positions)).toArrow()
+    order = np.argsort(rows.column(1).to_numpy())
+    return rows.column(0).to_numpy()[order].view(np.uint64), rows.column(2).to_numpy()[order]
+
+
+def _slotted(runs: np.ndarray, log10: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Both tables of byte runs; of those that share a place the most frequent has it, and the second table takes the others."""
+    tables = []
+    for table in range(2):
+        known = np.full(1 << SLOT_BITS[table], -1, dtype=np.int64).view(np.uint64)
+        values, slots = np.zeros(len(known), dtype=np.float32), _slots(runs, table)
+        known[slots], values[slots] = runs, log10  # the last one stays
+        lost = known[slots] != runs
+        runs, log10 = runs[lost], log10[lost]
+        tables.append((known, values))
+    return tables
+
+
+def _log10_texts(tree: tuple[np.ndarray, np.ndarray, np.ndarray], frequent: list[tuple[np.ndarray, np.ndarray]],
+                 data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """log10 probability of each text, its end included, but for byte runs to be looked up; those, and the text of each."""
+    columns, children, log10 = tree
     stream, places, bounds = _padded(data, offsets)
     column, width = columns[stream], children.shape[1]
     at = node = np.ones(len(places), dtype=np.int32)
     for back in range(1, DEPTH + 1):
         at = children.take(at * width + column[places - back])
         node = np.where(at, at, node)
-    return np.add.reduceat(log10.take(node * 256 + stream[places]).astype(np.float64), bounds[:-1])
+    logs = log10.take(node * 256 + stream[places]).astype(np.float64)
+    rare = np.flatnonzero(at == 0)
+    runs = _runs(stream)[places[rare]]
+    for table, (known, values) in enumerate(frequent):
+        slots = _slots(runs, table)
+        logs[rare] = values.take(slots)
+        other = known.take(slots) != runs
+        rare, runs = rare[other], runs[other]
+    logs[rare] = 0
+    return np.add.reduceat(logs, bounds[:-1]), runs.view(np.int64), np.searchsorted(bounds, rare, side="right") - 1
+
+
+def _log10_unseen(runs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``unseen`` and ``log10``: probability of the last byte of runs that the training texts don't hold."""
+    shared = model.shared
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree = _unpacked(*shared.value)
+        for batch in batches:
+            run = batch.column(0).to_numpy()
+            depth, log10 = _in_tree(tree, run)
+            for d in range(1, DEPTH + 1):
+                own = depth < d
+                shorter = run[own] & (1 << 8 * d + 8) - 1
+                for key in (shorter >> 8 | CONTEXT + d << 56, shorter | d << 56):
+                    yield pa.RecordBatch.from_arrays([pa.array(run[own]), pa.array(key), pa.array(log10[own])],
+                                                     names=["unseen", "key", "in_tree"])
+
+    of_context = F.col("key") >= CONTEXT << 56
+    longest = F.max_by("log10", F.when(~of_context & F.col("log10").isNotNull(), F.col("key")))
+    left = F.min(F.when(of_context, F.col("log10")))  # the longest context leaves least
+    return (runs.mapInArrow(keys, "unseen long, key long, in_tree double").join(model.runs, "key", "left")
+            .groupBy("unseen").agg((F.coalesce(longest.cast("double"), F.max("in_tree")) + F.coalesce(left, F.lit(0.0))).alias("log10")))
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -265,11 +440,13 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", t
     common = model.words.filter(F.col("n") >= RARE_WORD * model.train_tokens).toArrow()
     order = np.argsort(common.column(0).to_numpy())
     known = common.column(0).to_numpy()[order], common.column(1).to_numpy()[order]
-    shared = spark.sparkContext.broadcast((known, (model.columns, model.children, model.log10)))
+    shared = spark.sparkContext.broadcast((known, _frequent_runs(model)))
+    shared_tree = model.shared
     total = model.train_tokens + 0.1 * (model.vocabulary + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (word, seen), tree = shared.value
+        (word, seen), frequent = shared.value[0], _slotted(*shared.value[1])
+        tree = _unpacked(*shared_tree.value)
         hasher = Hasher()
         for batch in batches:
             data, offsets = text_buffers(batch.column(1))
@@ -283,22 +460,35 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", t
                 common = word[at] == tokens if len(word) else np.zeros(len(tokens), dtype=bool)
                 logs = np.log10((seen[at[common]] + 0.1) / total)
                 rare, rare_text = tokens[~common], text[~common]
-                keys = np.concatenate([np.arange(last - first) * 0x5851F42D4C957F2D + first, rare])  # each text's own row meets no word
+                logs_of_texts, runs, run_text = _log10_texts(tree, frequent, data, part)
+                keys = np.concatenate([np.arange(last - first) * 0x5851F42D4C957F2D + first, rare, runs])  # each text's own row meets no word
                 rows = len(keys)
+                kinds = np.repeat(np.array([OWN, WORD, RUN], dtype=np.int8), [last - first, len(rare), len(runs)])
                 sums = [pa.array(np.append(values, np.zeros(rows - len(values), dtype=values.dtype))) for values in (
                     sizes, np.bincount(text[common], minlength=last - first),
-                    np.bincount(text[common], logs, minlength=last - first).astype(np.float64), _log10_texts(tree, data, part))]
+                    np.bincount(text[common], logs, minlength=last - first).astype(np.float64), logs_of_texts)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(np.concatenate([np.arange(last - first), rare_text]) + first)),
-                     pa.array(keys), pa.array(np.arange(rows) >= last - first), *sums],
-                    names=["id", "word", "rare", "n_tokens", "n_known", "base_score", "score"])
+                    [batch.column(0).take(pa.array(np.concatenate([np.arange(last - first), rare_text, run_text]) + first)),
+                     pa.array(keys), pa.array(kinds), *sums],
+                    names=["id", "key", "kind", "n_tokens", "n_known", "base_score", "score"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     parts = docs.select(id_col, text_col).mapInArrow(
-        score, f"id {kind}, word long, rare boolean, n_tokens long, n_known long, base_score double, score double")
-    log = F.log10((F.coalesce("n", F.lit(0)) + 0.1) / F.lit(total))
-    return (parts.join(model.words, "word", "left").groupBy(F.col("id").alias(id_col))
-            .agg(F.sum("n_tokens").alias("n_tokens"),
-                 F.sum(F.col("n_known") + (F.col("rare") & F.col("n").isNotNull()).cast("long")).alias("n_known"),
-                 F.sum(F.col("base_score") + F.when(F.col("rare"), log).otherwise(0.0)).alias("base_score"),
-                 F.sum("score").alias("score")))
+        score, f"id {kind}, key long, kind byte, n_tokens long, n_known long, base_score double, score double")
+    tables = (model.words.select(F.col("word").alias("key"), F.col("n").alias("seen"), F.lit(None).cast("float").alias("log10"))
+              .union(model.runs.filter("n > 0").select("key", F.lit(None).cast("long"), "log10")))
+    rare_word, rare_run = F.col("kind") == WORD, F.col("kind") == RUN
+    log = F.log10((F.coalesce("seen", F.lit(0)) + 0.1) / F.lit(total))
+    sums = stored(parts.join(tables, "key", "left")
+                  .groupBy("id", F.when(rare_run & F.col("log10").isNull(), F.col("key")).alias("unseen"))
+                  .agg(F.sum("n_tokens").alias("n_tokens"),
+                       F.sum(F.col("n_known") + (rare_word & F.col("seen").isNotNull()).cast("long")).alias("n_known"),
+                       F.sum(F.col("base_score") + F.when(rare_word, log).otherwise(0.0)).alias("base_score"),
+                       F.sum(F.col("score") + F.when(rare_run, F.coalesce(F.col("log10").cast("double"), F.lit(0.0))).otherwise(0.0)).alias("score"),
+                       F.count("*").alias("times")), "language_model")
+    unseen = sums.filter("unseen IS NOT NULL")
+    found = unseen.join(_log10_unseen(unseen.select("unseen").distinct(), model), "unseen")
+    columns = ["n_tokens", "n_known", "base_score", "score"]
+    return (sums.filter("unseen IS NULL").select("id", *columns)
+            .union(found.select("id", *columns[:3], F.col("times") * F.col("log10")))
+            .groupBy(F.col("id").alias(id_col)).agg(*(F.sum(c).alias(c) for c in columns)))

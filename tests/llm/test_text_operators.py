@@ -236,6 +236,40 @@ def test_the_sixth_byte_before_counts(spark):
     assert got[0].score > got[200].score + 1
 
 
+def test_rare_contexts_count_as_plainly_computed(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "RARE_CONTEXT", 0.02)
+    monkeypatch.setattr(language_model, "RARE_RUN", 0.004)
+    depth, made = language_model.DEPTH, random.Random(5)
+    texts = ["".join(made.choices("abc ", [5, 3, 1, 2], k=30)) for _ in range(60)] + ["a12345x", "b12345y"] * 3 + ["a12345y", "zzz", ""]
+    docs = spark.createDataFrame([(i, text, "", "") for i, text in enumerate(texts)], SCHEMA)
+    model = language_model.fit_language_model(docs.filter("doc_id < 66 AND doc_id % 7 > 0"))
+    after = collections.defaultdict(collections.Counter)
+
+    def contexts(text):
+        padded = b"\xff" * depth + text.encode() + b"\xff"
+        return [(padded[i - depth:i], padded[i]) for i in range(depth, len(padded))]
+
+    for context, byte in (c for i, text in enumerate(texts[:66]) if i % 7 for c in contexts(text)):
+        for d in range(depth + 1):
+            after[context[depth - d:]][byte] += 1
+
+    def chance(context, byte):
+        node, d = 1, 0
+        while d < depth and model.children[node, model.columns[context[-d - 1]]]:
+            node, d = model.children[node, model.columns[context[-d - 1]]], d + 1
+        p = 10.0 ** float(model.log10[node, byte])
+        for longer in (context[depth - i:] for i in range(d + 1, depth + 1)):
+            if seen := after.get(longer):
+                p = (seen[byte] + len(seen) * p) / (sum(seen.values()) + len(seen))
+        return p
+
+    got = by_id(language_model.score_texts(docs, model))
+    for i, text in enumerate(texts):
+        assert got[i].score == pytest.approx(sum(np.log10(chance(*c)) for c in contexts(text)), abs=1e-3)
+    assert sum(chance(b"a12345", byte) for byte in range(256)) == pytest.approx(1, abs=1e-4)
+    assert got[61].score > got[66].score + 0.3  # "a12345y" was never seen
+
+
 def test_languages_are_told_apart(spark, empty):
     first, second = VOCABULARY[::2], ["zu", "wyk", "gorp", "ufti", "ebb", "quoz"]
     make = lambda words, seed: " ".join(random.Random(seed).choices(words, k=50))
