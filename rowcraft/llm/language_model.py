@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,8 @@ from rowcraft.session import ship_python_code
 
 DEPTH = 6
 RARE_CONTEXT = 1e-5
+#: Next bytes whose probabilities in the tree are weighed by one task; a power of 2.
+BLOCK = 32
 #: Byte runs that make up less of all positions are looked up by a join, the others broadcast.
 RARE_RUN = 5e-8
 #: A task finds the broadcast byte runs in two tables, with two to these powers places.
@@ -61,19 +63,33 @@ class LanguageModel:
     ``children`` leads from a context to the one a byte longer; its columns
     stand for the bytes that any kept context has, which ``columns`` gives by byte.
     ``runs`` has the estimates of all rarer contexts (see ``_weigh_rare``), and
-    ``shared`` the context tree as tasks get it (see ``_packed``).
+    ``shared`` the context tree as tasks get it (see ``_packed_tree``), which is
+    unpacked here only when asked for.
     """
 
     words: DataFrame
     train_tokens: int
     vocabulary: int
-    columns: np.ndarray
-    children: np.ndarray
-    log10: np.ndarray
     positions: int
     runs: DataFrame
     shared: Broadcast
 
+    @cached_property
+    def _tree(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return _unpacked(*self.shared.value)
+
+    @property
+    def columns(self) -> np.ndarray:
+        return self._tree[0]
+
+    @property
+    def children(self) -> np.ndarray:
+        return self._tree[1]
+
+    @property
+    def log10(self) -> np.ndarray:
+        return self._tree[2]
+
 
 def _padded(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Texts with ``DEPTH`` end bytes around each; the places of bytes to predict, and their bounds per text."""
@@ -175,25 +191,41 @@ def fit_language_model(docs: DataFrame, text_col: str = "text") -> LanguageModel
         if depth:  # without the byte furthest back
             runs = stored(runs.groupBy(F.col("key").bitwiseAND((1 << 8 * depth) - 1).alias("key"))
                           .agg(F.sum("n").alias("n")), "language_model")
-    contexts = reduce(DataFrame.union, contexts).toArrow()
-    tree = weigh_contexts(*(contexts.column(i).to_numpy() for i in range(4)))
-    shared = docs.sparkSession.sparkContext.broadcast(_packed(*tree))
-    return LanguageModel(words, tokens, vocabulary, *tree, positions, _weigh_rare(longest, shared), shared)
+    shared = docs.sparkSession.sparkContext.broadcast(_packed_tree(reduce(DataFrame.union, contexts)))
+    return LanguageModel(words, tokens, vocabulary, positions, _weigh_rare(longest, shared), shared)
+
 
+def _packed_tree(contexts: DataFrame) -> tuple:
+    """The context tree in little space, since every executor stores a copy of what is broadcast.
+
+    Tasks weigh it, each for one block of next bytes.
+    """
+    spark, rows = contexts.sparkSession, contexts.toArrow()
+    counts = tuple(rows.column(i).to_numpy() for i in range(4))
+    seen = spark.sparkContext.broadcast(counts)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in batch.column(0).to_pylist():
+                log10 = pa.compress(weigh_contexts(*seen.value, first).tobytes(), "zstd", asbytes=True)
+                yield pa.RecordBatch.from_arrays([pa.array([first]), pa.array([log10])], names=["first", "log10"])
 
-def _packed(columns: np.ndarray, children: np.ndarray, log10: np.ndarray) -> tuple:
-    """The context tree in little space, since every executor stores a copy of what is broadcast."""
+    blocks = spark.range(0, 256, BLOCK, 256 // BLOCK).mapInArrow(weigh, "first long, log10 binary").collect()
+    seen.unpersist()
+    columns, children = link_contexts(*counts[:2])
     used = np.flatnonzero(children)
-    return columns, children.shape, used, children.ravel()[used], pa.compress(log10.tobytes(), "zstd", asbytes=True)
+    return columns, children.shape, used, children.ravel()[used], [bytes(b.log10) for b in sorted(blocks)]
 
 
 def _unpacked(columns: np.ndarray, shape: tuple[int, int], used: np.ndarray, nodes: np.ndarray,
-              log10: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+              blocks: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``columns``, ``children`` and ``log10`` of a ``LanguageModel``."""
-    children = np.zeros(shape, dtype=np.int32)
+    children, log10 = np.zeros(shape, dtype=np.int32), np.empty((shape[0], 256), dtype=np.float32)
     children.put(used, nodes)
-    plain = pa.decompress(log10, shape[0] * 256 * 4, "zstd")
-    return columns, children, np.frombuffer(plain, dtype=np.float32).reshape(-1, 256)
+    for i, block in enumerate(blocks):
+        plain = pa.decompress(block, shape[0] * BLOCK * 4, "zstd")
+        log10[:, i * BLOCK:(i + 1) * BLOCK] = np.frombuffer(plain, dtype=np.float32).reshape(-1, BLOCK)
+    return columns, children, log10
 
 
 def _in_tree(tree: tuple[np.ndarray, np.ndarray, np.ndarray], runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -278,74 +310,50 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y ** 3) - np.log(product)
 
 
-def _decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Zeros and ones seen at each of the 255 binary decisions, from counts of 256 bytes; decision 0 is unused."""
-    zeros, ones = np.zeros(counts.shape), np.zeros(counts.shape)
+def _decisions(byte: int, bit: int) -> tuple[int, int]:
+    """Of the decisions on this bit: the first that bytes of the block from ``byte`` on meet, and how many they meet."""
+    return byte >> 8 - bit, max(1, BLOCK >> 8 - bit)
+
+
+def _seen(row: np.ndarray, byte: np.ndarray, n: np.ndarray, rows: int, first: int) -> np.ndarray:
+    """Zeros and ones seen by each of ``rows`` contexts at every decision that bytes of a block meet."""
+    seen = []
     for bit in range(8):
-        halves = counts.reshape(len(counts), 1 << bit, 2, -1).sum(axis=3)
-        zeros[:, 1 << bit:2 << bit], ones[:, 1 << bit:2 << bit] = halves[:, :, 0], halves[:, :, 1]
-    return zeros, ones
+        start, width = _decisions(first, bit)
+        half = (byte >> 7 - bit) - 2 * start
+        own = (half >= 0) & (half < 2 * width)
+        seen.append(np.bincount(row[own] * 2 * width + half[own], n[own], minlength=rows * 2 * width).reshape(rows, width, 2))
+    return np.concatenate(seen, axis=1)
 
 
-def _estimate(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _estimate(seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """ln of the Krichevsky-Trofimov probability of all that was seen, and the estimate of a one."""
-    block = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
-    return block, ((ones + 0.5) / (zeros + ones + 1)).astype(np.float32)
-
+    used = seen.any(axis=2)
+    zeros, ones = seen[used].T
+    block, one = np.zeros(used.shape), np.full(used.shape, 0.5)
+    block[used] = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
+    one[used] = (ones + 0.5) / (zeros + ones + 1)
+    return block, one
 
-def weigh_contexts(depth: np.ndarray, context: np.ndarray, byte: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The context tree: ``columns``, ``children`` and ``log10`` of a ``LanguageModel``.
 
-    The arguments hold the count of each byte after each kept context, whose
-    last byte is its lowest.  In the result context 1 is the empty one, and
-    context 0, which leads only to itself, means that a longer one isn't kept.
-    """
+def _levels(depth: np.ndarray, context: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The kept contexts of each length in order, and the place of each one's parent, a byte shorter."""
     levels = [np.unique(context[depth == d]) for d in range(DEPTH + 1)]
     if not len(levels[0]):
         levels[0] = np.zeros(1, dtype=np.int64)
-    kind = np.float32 if n.max(initial=0) < 1 << 24 else np.float64
-    parents: list[np.ndarray] = [np.zeros(1, dtype=np.int64)]
+    parents = [np.zeros(1, dtype=np.int64)]
     parents += [np.searchsorted(levels[d - 1], levels[d] & (1 << 8 * d - 8) - 1) for d in range(1, DEPTH + 1)]
-    own_weight, estimates, others = ([None] * (DEPTH + 1) for _ in range(3))
-    below = longer = None
-    for d in range(DEPTH, -1, -1):  # weighted probabilities, from the deepest contexts up
-        own, counts = depth == d, np.zeros((len(levels[d]), 256), dtype=kind)
-        counts[np.searchsorted(levels[d], context[own]), byte[own]] = n[own]
-        weighted, rest = np.zeros(counts.shape), counts
-        own_weight[d], estimates[d] = (np.ones(counts.shape, dtype=np.float32) for _ in range(2))
-        others[d] = estimates[d]
-        if d < DEPTH:
-            rest, others[d] = counts.copy(), np.empty_like(estimates[d])
-            np.subtract.at(rest, parents[d + 1], longer)
-            np.add.at(weighted, parents[d + 1], below)
-        below, longer = weighted, counts
-        for start in range(0, len(counts), 2048):
-            part = slice(start, start + 2048)
-            block, estimates[d][part] = _estimate(*_decisions(counts[part]))
-            if d == DEPTH:
-                weighted[part] = block
-                continue
-            other, others[d][part] = _estimate(*_decisions(rest[part]))
-            both = np.logaddexp(block, weighted[part] + other)
-            own_weight[d][part] = np.exp(block - both)
-            weighted[part] = both - np.log(2)
-    del below, longer, counts, rest, weighted
+    return levels, parents
+
+
+def link_contexts(depth: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``columns`` and ``children`` of a ``LanguageModel``, from the length and bytes of each kept context.
+
+    A context's last byte is its lowest.  In the result context 1 is the empty
+    one, and context 0, which leads only to itself, means that a longer one isn't kept.
+    """
+    levels, parents = _levels(depth, context)
     firsts = np.append(1, 1 + np.cumsum([len(x) for x in levels]))
-    log10 = np.zeros((firsts[-1], 256), dtype=np.float32)
-    for d in range(DEPTH, -1, -1):
-        for start in range(0, len(levels[d]), 2048):
-            at = np.arange(start, min(start + 2048, len(levels[d])))
-            one, total = others[d][at].astype(np.float64), np.zeros((len(at), 256))
-            own = firsts[d] + at
-            for up in range(d, -1, -1):
-                one = own_weight[up][at] * estimates[up][at] + (1 - own_weight[up][at]) * one
-                at = parents[up][at]
-            for bit in range(8):
-                ones = one[:, 1 << bit:2 << bit]
-                decision = np.log10(np.stack([1 - ones, ones], axis=2))
-                total += np.repeat(decision.reshape(len(total), -1), 128 >> bit, axis=1)
-            log10[own] = total
-        own_weight[d] = estimates[d] = others[d] = None  # shorter contexts don't need them
     before = [levels[d] >> 8 * d - 8 for d in range(1, DEPTH + 1)]
     used = np.unique(np.concatenate(before))
     columns = np.zeros(256, dtype=np.int32)
@@ -353,7 +361,48 @@ def weigh_contexts(depth: np.ndarray, context: np.ndarray, byte: np.ndarray, n:
     children = np.zeros((firsts[-1], len(used) + 1), dtype=np.int32)
     for d in range(1, DEPTH + 1):
         children[firsts[d - 1] + parents[d], columns[before[d - 1]]] = firsts[d] + np.arange(len(levels[d]))
-    return columns, children, log10
+    return columns, children
+
+
+def weigh_contexts(depth: np.ndarray, context: np.ndarray, byte: np.ndarray, n: np.ndarray, first: int) -> np.ndarray:
+    """``log10`` of a ``LanguageModel`` for the ``BLOCK`` bytes from ``first`` on.
+
+    The other arguments hold the count of each byte after each kept context.
+    Every binary decision has its own tree, so blocks need nothing of each other.
+    """
+    levels, parents = _levels(depth, context)
+    own_weight, estimates, others = ([None] * (DEPTH + 1) for _ in range(3))
+    below = longer = None
+    for d in range(DEPTH, -1, -1):  # weighted probabilities, from the deepest contexts up
+        own = depth == d
+        seen = _seen(np.searchsorted(levels[d], context[own]), byte[own], n[own], len(levels[d]), first)
+        block, estimates[d] = _estimate(seen)
+        if d == DEPTH:
+            own_weight[d], others[d], weighted = np.ones(block.shape), estimates[d], block
+        else:
+            rest, weighted = seen.copy(), np.zeros(block.shape)
+            np.subtract.at(rest, parents[d + 1], longer)
+            np.add.at(weighted, parents[d + 1], below)
+            other, others[d] = _estimate(rest)
+            both = np.logaddexp(block, weighted + other)
+            own_weight[d] = np.exp(block - both)
+            weighted = both - np.log(2)
+        below, longer = weighted, seen
+    log10 = [np.zeros((1, BLOCK), dtype=np.float32)]
+    for d in range(DEPTH + 1):
+        chain = others[d]
+        for up in range(d, -1, -1):
+            at = np.arange(len(levels[d])) if up == d else parents[up + 1][at]
+            chain = own_weight[up][at] * estimates[up][at] + (1 - own_weight[up][at]) * chain
+        total, column = np.zeros((len(chain), BLOCK)), 0
+        for bit in range(8):
+            start, width = _decisions(first, bit)
+            ones = chain[:, column:column + width]
+            decision = np.log10(np.stack([1 - ones, ones], axis=2)).reshape(len(ones), 2 * width)
+            total += decision[:, (np.arange(first, first + BLOCK) >> 7 - bit) - 2 * start]
+            column += width
+        log10.append(total.astype(np.float32))
+    return np.concatenate(log10)
 
 
 def _slots(runs: np.ndarray, table: int) -> np.ndarray:

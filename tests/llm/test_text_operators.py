@@ -4,6 +4,7 @@ import collections
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -270,6 +271,25 @@ def test_rare_contexts_count_as_plainly_computed(spark, monkeypatch):
     assert got[61].score > got[66].score + 0.3  # "a12345y" was never seen
 
 
+def test_bytes_never_seen_keep_a_probability_in_a_large_corpus():
+    counts = [np.array([x]) for x in (0, 0, 97, 10 ** 9)]  # depth, context, byte, n
+    log10 = np.concatenate([language_model.weigh_contexts(*counts, first)
+                            for first in range(0, 256, language_model.BLOCK)], axis=1)[1:]
+    assert np.isfinite(log10).all() and log10[:, 98].max() < -8
+    assert np.allclose((10.0 ** log10.astype(float)).sum(axis=1), 1)
+
+
+def test_the_context_tree_is_not_weighed_in_the_calling_process(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "RARE_CONTEXT", 1e-7)
+    docs = spark.createDataFrame([(i, invented(i, 200), "", "") for i in range(20)], SCHEMA)
+    language_model.fit_language_model(docs.limit(1))
+    tracemalloc.start()
+    model = language_model.fit_language_model(docs)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(model.log10) > 2000 and peak < 2 * model.log10.nbytes
+
+
 def test_languages_are_told_apart(spark, empty):
     first, second = VOCABULARY[::2], ["zu", "wyk", "gorp", "ufti", "ebb", "quoz"]
     make = lambda words, seed: " ".join(random.Random(seed).choices(words, k=50))
