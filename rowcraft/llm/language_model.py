@@ -26,7 +26,7 @@ from functools import cached_property, reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowcraft.llm.shared_tables import stored
@@ -41,7 +41,7 @@ BLOCK = 32
 RARE_RUN = 5e-8
 #: A task finds the broadcast byte runs in two tables, with two to these powers places.
 SLOT_BITS = 21, 19
-#: Byte runs whose rare contexts are weighed at a time, about.
+#: Byte runs whose contexts are counted or weighed at a time, about.
 WEIGHED_RUNS = 100_000
 #: Marks keys of the table of byte runs that stand for a context alone; its length is added.
 CONTEXT = 8
@@ -177,22 +177,58 @@ def fit_language_model(docs: DataFrame, text_col: str = "text") -> LanguageModel
     ship_python_code()
     counts = stored(docs.select(text_col).mapInArrow(_count, "is_word boolean, key long, n long")
                     .groupBy("is_word", "key").agg(F.sum("n").alias("n")), "language_model")
+    totals = {r.is_word: r for r in counts.groupBy("is_word").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect()}
+    tokens, vocabulary = (totals[True].n, totals[True].kinds) if totals else (0, 0)
+    positions = totals[False].n if totals else 0
     words = counts.filter("is_word").select(F.col("key").alias("word"), "n")
-    tokens, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    runs = longest = counts.filter("NOT is_word").select("key", "n")
-    positions = runs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    contexts = []
-    for depth in range(DEPTH, -1, -1):
-        context = F.shiftright("key", 8).alias("context")
-        common = runs.groupBy(context).agg(F.sum("n").alias("total")).filter(F.col("total") >= RARE_CONTEXT * positions)
-        contexts.append(runs.select(context, F.col("key").bitwiseAND(255).alias("byte"), "n")
-                        .join(F.broadcast(common.select("context")), "context")  # at most 1 / RARE_CONTEXT
-                        .select(F.lit(depth).alias("depth"), "context", "byte", "n"))
-        if depth:  # without the byte furthest back
-            runs = stored(runs.groupBy(F.col("key").bitwiseAND((1 << 8 * depth) - 1).alias("key"))
-                          .agg(F.sum("n").alias("n")), "language_model")
-    shared = docs.sparkSession.sparkContext.broadcast(_packed_tree(reduce(DataFrame.union, contexts)))
-    return LanguageModel(words, tokens, vocabulary, positions, _weigh_rare(longest, shared), shared)
+    runs = counts.filter("NOT is_word").select("key", "n")
+    shared = docs.sparkSession.sparkContext.broadcast(_packed_tree(_common_contexts(runs, RARE_CONTEXT * positions)))
+    return LanguageModel(words, tokens, vocabulary, positions, _weigh_rare(runs, shared), shared)
+
+
+def _context_counts(key: np.ndarray, n: np.ndarray, least: float) -> Iterator[pa.RecordBatch]:
+    """Counts of the bytes after each context that is seen ``least`` times in byte runs sorted by context, nearest byte first.
+
+    The first and last context of each length may go on in other runs, so they are always there.
+    """
+    for depth in range(DEPTH + 1):
+        own = key & (1 << 8 * depth + 8) - 1
+        starts = np.flatnonzero(np.append(True, own[1:] >> 8 != own[:-1] >> 8))
+        kept = np.add.reduceat(n, starts) >= least
+        kept[[0, -1]] = True
+        kept = np.repeat(kept, np.diff(np.append(starts, len(own))))
+        kinds, kind = np.unique(own[kept], return_inverse=True)
+        seen = np.bincount(kind, n[kept]).astype(np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(kinds), depth)), pa.array(kinds >> 8), pa.array(kinds & 255), pa.array(seen)],
+            names=["depth", "context", "byte", "n"])
+
+
+def _common_contexts(runs: DataFrame, least: float) -> DataFrame:
+    """``depth``, ``context``, ``byte`` and ``n``: counts after all contexts of 0 to ``DEPTH`` bytes seen ``least`` times.
+
+    Sorted by context, nearest byte first, the runs of a context of any length
+    stand together.  So one pass counts all lengths, and Spark's driver plans
+    one small query however long contexts are.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, rows = [], 0
+        for batch in batches:
+            waiting.append(batch)
+            rows += len(batch)
+            if rows >= WEIGHED_RUNS:
+                yield from _context_counts(*(np.concatenate([b.column(i).to_numpy() for b in waiting]) for i in range(2)), least)
+                waiting, rows = [], 0
+        if rows:
+            yield from _context_counts(*(np.concatenate([b.column(i).to_numpy() for b in waiting]) for i in range(2)), least)
+
+    nearest_first = reduce(Column.bitwiseOR, (
+        F.shiftleft(F.shiftright("key", 8 * back).bitwiseAND(255), 8 * (DEPTH - back)) for back in range(1, DEPTH + 1)))
+    counts = (runs.repartitionByRange(nearest_first).sortWithinPartitions(nearest_first)
+              .mapInArrow(count, "depth long, context long, byte long, n long")
+              .groupBy("depth", "context", "byte").agg(F.sum("n").alias("n")))
+    total = F.sum("n").over(Window.partitionBy("depth", "context"))
+    return counts.withColumn("total", total).filter(F.col("total") >= least).drop("total")
 
 
 def _packed_tree(contexts: DataFrame) -> tuple:

@@ -290,6 +290,14 @@ def test_the_context_tree_is_not_weighed_in_the_calling_process(spark, monkeypat
     assert len(model.log10) > 2000 and peak < 2 * model.log10.nbytes
 
 
+def test_contexts_of_all_lengths_are_counted_in_few_jobs(spark, docs):
+    context = spark.sparkContext
+    context.setJobGroup("fit", "contexts of all lengths")
+    language_model.fit_language_model(docs)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("fit")) <= 15
+
+
 def test_languages_are_told_apart(spark, empty):
     first, second = VOCABULARY[::2], ["zu", "wyk", "gorp", "ufti", "ebb", "quoz"]
     make = lambda words, seed: " ".join(random.Random(seed).choices(words, k=50))
